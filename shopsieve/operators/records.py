@@ -57,3 +57,21 @@ def typed_products(files: DataFrame) -> DataFrame:
         field("published_at", json_text).alias("published_at"),
         variants.cast("array<struct<id:bigint,price:string>>").alias("variants"),
     )
+
+
+def typed_records(files: DataFrame, fields: dict[str, str]) -> DataFrame:
+    """One typed record per array element: ``fields`` maps key to 'long' or 'string'."""
+    df = files.select(F.col("path").alias("source_path"), F.posexplode(elements(F.col("doc"))).alias("record_pos", "e"))
+    is_obj = kind(F.col("e")) == "object"
+    conv = {"long": json_long, "string": json_text}
+    return df.select(
+        "source_path",
+        F.col("record_pos").cast("int"),
+        *[F.when(is_obj, conv[t](_get(F.col("e"), k))).alias(k) for k, t in fields.items()],
+    )
+
+
+LOCATION_FIELDS = {"id": "long", "name": "string", "country": "string", "country_code": "string", "city": "string",
+                   "created_at": "string", "updated_at": "string"}
+COLLECTION_FIELDS = {"id": "long", "title": "string", "handle": "string", "published_scope": "string",
+                     "updated_at": "string", "published_at": "string"}

@@ -49,3 +49,13 @@ def export_audit_csv(spark: SparkSession, root: str, out_dir: str | None = None,
     lines = spark.read.text(out_dir)
     header = ",".join(AUDIT_ORDER)
     return lines.filter(F.col("value") != header).select(F.col("value").alias("line"))
+
+
+# Reference SQL (DuckDB dialect) for the null-token profile, used to test csv_null_tokens.
+_TOKENS_SQL = "('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', " \
+    "'<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null')"
+CSV_NULL_TOKENS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) AS cells, "
+    f"count(*) FILTER (WHERE {c} IS NULL OR {c} IN {_TOKENS_SQL}) AS nulls FROM audit_rows"
+    for c in AUDIT_ORDER
+)

@@ -136,3 +136,12 @@ def snapshot_manifest(records: DataFrame) -> DataFrame:
 
 def land_entity_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return snapshot_manifest(extracted_records(read_table(spark, root, "api_pages")))
+
+
+# Reference SQL (DuckDB dialect): requests, errors and retried urls per shop and entity.
+API_ERROR_SUMMARY_SQL = """
+SELECT shop_domain, entity, sum(n) AS requests, sum(err) AS errors, count(*) FILTER (WHERE n > 1) AS retried_urls
+FROM (SELECT shop_domain, entity, run_started_at, url, count(*) AS n, count(*) FILTER (WHERE status <> 200) AS err
+      FROM api_pages GROUP BY ALL)
+GROUP BY shop_domain, entity
+"""

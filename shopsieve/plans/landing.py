@@ -177,3 +177,106 @@ def shop_entity_freshness(spark: SparkSession, root: str) -> DataFrame:
         F.max("snapshot_at").alias("latest_snapshot_at"),
         F.max("modified_at").alias("latest_modified_at"),
     )
+
+
+def gate_and_cleanse(spark: SparkSession, root: str, out_root: str | None = None, run=None) -> DataFrame:
+    """One run: gate incoming files, triage failed ones, cleanse repairable files of each entity.
+
+    Writes under ``out_root`` (default: a run folder in the shared work area):
+    copies of judged bodies at their destination paths, the verdict manifests,
+    processed and invalid rows per entity and the per-file run logs, each in this
+    run's ``run_id=`` partition. Input is never moved or deleted. Returns one row
+    per (stage, name) with the row count it wrote.
+    """
+    from shopsieve.config import RunContext, work_dir
+    from shopsieve.operators.records import COLLECTION_FIELDS, LOCATION_FIELDS, typed_products, typed_records
+    from shopsieve.plans import cleanse as C
+    from shopsieve.sources.files import write_bodies
+
+    run = run or RunContext()
+    out = (out_root or work_dir(spark, "runs", run.run_id)).rstrip("/")
+    part = f"run_id={run.run_id}"
+    files = _files(spark, root)
+    schemas = _schemas(spark, root)
+
+    verdicts = G.judge_incoming(files, schemas).persist()
+    triage = G.triage_failed(files).persist()
+    verdicts.select(*GATE_COLUMNS).write.mode("overwrite").json(f"{out}/manifests/gate/{part}")
+    triage.select("path", "entity", "outcome", "dest_path", "cleansable").write.mode("overwrite").json(
+        f"{out}/manifests/triage/{part}")
+    copied = write_bodies(verdicts.select("dest_path", "body"), f"{out}/zones").unionByName(
+        write_bodies(triage.select("dest_path", "body"), f"{out}/zones"))
+    copied.write.mode("overwrite").json(f"{out}/manifests/copies/{part}")
+
+    repairable = triage.filter(F.col("cleansable") & G.is_array(F.col("info")))
+    name = last_segment(F.col("path"))
+    by_entity = {
+        "products": (C.PRODUCTS, typed_products(repairable.filter(name.startswith("products")))),
+        "locations": (C.LOCATIONS, typed_records(repairable.filter(name.startswith("locations")), LOCATION_FIELDS)),
+        "custom_collections": (C.COLLECTIONS, typed_records(
+            repairable.filter(name.startswith("custom_collections")), COLLECTION_FIELDS)),
+    }
+    summary = []
+    for entity, (spec, records) in by_entity.items():
+        if entity == "products":
+            labelled = C.cleanse_products(records, keep_empty=True)
+            present = F.col("variant_pos").isNotNull()
+            rows = labelled.filter(present)
+        else:
+            labelled = spec.labeller(records)
+            present = F.lit(True)
+            rows = labelled
+        rows = rows.persist()
+        C.valid_rows(rows, spec, run).write.mode("overwrite").json(f"{out}/processed/{entity}/{part}")
+        C.rejected_rows(rows, spec).write.mode("overwrite").json(f"{out}/invalid/{entity}/{part}")
+        log = C.per_file_log(labelled, spec, present=present).withColumns({
+            "timestamp": F.lit(run.run_ts.isoformat()), "job_name": F.lit(run.job_name),
+            "processed_path": F.lit(f"{out}/processed/{entity}/{part}"),
+            "invalid_path": F.lit(f"{out}/invalid/{entity}/{part}"),
+        })
+        log.write.mode("overwrite").json(f"{out}/logs/{entity}/{part}")
+        summary.append(rows.groupBy(F.lit("cleanse").alias("stage"), F.lit(entity).alias("name")).agg(
+            F.count(F.lit(1)).alias("rows"), F.count_if(F.col("reason").isNull()).alias("valid_rows")))
+    summary.append(verdicts.groupBy(F.lit("gate").alias("stage"), F.col("zone").alias("name")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("reason_code").isNull()).alias("valid_rows")))
+    summary.append(triage.groupBy(F.lit("triage").alias("stage"), F.col("outcome").alias("name")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("cleansable")).alias("valid_rows")))
+    result = summary[0]
+    for s in summary[1:]:
+        result = result.unionByName(s)
+    written = f"{out}/summary/{part}"
+    result.write.mode("overwrite").parquet(written)
+    return spark.read.parquet(written)
+
+
+# Reference SQL (DuckDB dialect) for the listing-level reports.
+LIST_ZONE_FILES_SQL = """
+SELECT path, split_part(path, '/', 2) AS shop, split_part(path, '/', 3) AS zone,
+       regexp_extract(path, '([^/]*)$', 1) AS file_name,
+       ends_with(regexp_extract(path, '([^/]*)$', 1), '.json') AS is_json, size_bytes, body IS NOT NULL AS readable
+FROM landed_files WHERE NOT ends_with(path, '/')
+"""
+CLASSIFY_FILE_ENTITY_SQL = """
+SELECT path, CASE WHEN contains(lower(path), 'product') THEN 'products'
+                  WHEN contains(lower(path), 'location') THEN 'locations'
+                  WHEN contains(lower(path), 'custom_collections') THEN 'custom_collections' END AS entity
+FROM landed_files
+"""
+FILTER_ENTITY_FILES_SQL = """
+SELECT path, regexp_extract(regexp_extract(path, '([^/]*)$', 1), '^(products|locations|custom_collections)', 1) AS entity
+FROM landed_files
+WHERE split_part(path, '/', 3) = 'failed' AND ends_with(path, '.json')
+  AND regexp_matches(regexp_extract(path, '([^/]*)$', 1), '^(products|locations|custom_collections)')
+"""
+UNREADABLE_FILES_SQL = """
+SELECT path, split_part(path, '/', 3) AS zone, size_bytes FROM landed_files
+WHERE NOT ends_with(path, '/') AND body IS NULL
+"""
+LATE_FILE_REPORT_SQL = """
+SELECT path, snapshot_at, modified_at, epoch_us(modified_at - snapshot_at) / 3.6e9 AS lag_hours
+FROM (SELECT path, modified_at,
+             try_strptime(regexp_extract(regexp_extract(path, '([^/]*)$', 1),
+                          '(\\d{4}-\\d{2}-\\d{2}T\\d{2}-\\d{2}-\\d{2})', 1), '%Y-%m-%dT%H-%M-%S') AS snapshot_at
+      FROM landed_files WHERE NOT ends_with(path, '/'))
+WHERE snapshot_at IS NOT NULL AND epoch_us(modified_at - snapshot_at) > 24 * 3.6e9
+"""

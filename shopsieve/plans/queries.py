@@ -212,3 +212,71 @@ def snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
     from shopsieve.operators.changes import snapshot_changes as changes
 
     return changes(_t(spark, root, "location_records"))
+
+
+def upsert_product_catalog(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """Merge valid product rows into the catalogue (latest landing wins) and return the catalogue."""
+    from shopsieve.config import work_dir
+    from shopsieve.operators.merge import latest_per_key, upsert
+
+    labelled = C.cleanse_products(_t(spark, root, "product_records"))
+    rows = labelled.filter(F.col("reason").isNull()).select(
+        "id", "title", "variant_id", "price", "created_at", "source_path", "landed_at", "record_pos", "variant_pos"
+    )
+    order = ["landed_at", "source_path", "record_pos", "variant_pos"]
+    out_cols = ["id", "title", "variant_id", "price", "created_at", "source_path", "landed_at"]
+    if table_path is None:
+        return latest_per_key(rows, "id", order).select(*out_cols)
+    return upsert(spark, table_path or work_dir(spark, "catalog"), rows, "id", order).select(*out_cols)
+
+
+def upsert_current_locations(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """Merge valid locations into the current table (newest snapshot wins) and return it."""
+    from shopsieve.operators.merge import latest_per_key, upsert
+
+    labelled = C.cleanse_locations(_t(spark, root, "location_records"))
+    rows = labelled.filter(F.col("reason").isNull()).select(
+        "id", "name", "country", "country_code", "created_at",
+        snapshot_time(F.col("source_path")).alias("snapshot_at"), "source_path", "record_pos",
+    )
+    order = ["snapshot_at", "source_path", "record_pos"]
+    out_cols = ["id", "name", "country", "country_code", "created_at", "snapshot_at", "source_path"]
+    if table_path is None:
+        return latest_per_key(rows, "id", order).select(*out_cols)
+    return upsert(spark, table_path, rows, "id", order).select(*out_cols)
+
+
+def title_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    from shopsieve.operators.similarity import near_duplicate_pairs, normalize_text
+
+    titles = _t(spark, root, "product_records").select(normalize_text(F.col("title")).alias("title"))
+    return near_duplicate_pairs(titles.filter(F.col("title") != ""), "title", 0.8)
+
+
+# Reference SQL (DuckDB dialect) for the record reports that need no text parsing.
+TOP_REPEATED_PRODUCT_IDS_SQL = """
+SELECT row_number() OVER (ORDER BY rows DESC, product_id) AS rank, product_id, rows
+FROM (SELECT product_id, count(*) AS rows FROM flat_records WHERE product_id IS NOT NULL GROUP BY product_id)
+ORDER BY rows DESC, product_id LIMIT 20
+"""
+FLAG_DUPLICATES_SQL = """
+SELECT source_path, record_pos, id, row_num, row_num > 1 AS is_duplicate
+FROM (SELECT source_path, record_pos, id,
+             row_number() OVER (PARTITION BY source_path, id ORDER BY title ASC NULLS FIRST, record_pos) AS row_num
+      FROM collection_records)
+"""
+CROSS_FILE_DUPLICATE_IDS_SQL = """
+SELECT id, count(DISTINCT source_path) AS files, count(*) AS records
+FROM product_records WHERE id IS NOT NULL GROUP BY id HAVING count(DISTINCT source_path) >= 2
+"""
+EXPLODE_VARIANTS_SQL = """
+SELECT source_path, record_pos, u.pos - 1 AS variant_pos, id, u.v.id AS variant_id, u.v.price AS variant_price
+FROM product_records,
+     LATERAL (SELECT unnest(variants) AS v, generate_subscripts(variants, 1) AS pos) AS u
+"""
+FLATTEN_PRODUCTS_SQL = """
+SELECT source_path, record_pos, id AS product_id, coalesce(title, 'Untitled') AS title,
+       CASE WHEN len(variants) > 0 THEN variants[1].price END AS price, coalesce(created_at, '') AS created_at,
+       'product_' || CAST(id AS VARCHAR) || '@example.com' AS email, coalesce(status, 'inactive') AS is_active
+FROM product_records
+"""
