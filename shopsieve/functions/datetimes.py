@@ -16,7 +16,7 @@ Anything else, or a date that does not exist, gives NULL. Seconds are dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsieve.functions.text import strip_ws
@@ -66,9 +66,18 @@ def _make(y: Column, mo: Column, d: Column, h: Column, mi: Column, sec: Column)
     )
 
 
+def clean_text(raw: Column) -> Column:
+    """The text the parser reads: stripped of white space at both ends and lower-cased."""
+    return F.lower(strip_ws(raw.cast("string")))
+
+
 def parse_datetime(raw: Column) -> Column:
     """Parse free text into a timestamp_ntz (minute precision), NULL when no date can be read."""
-    s = F.lower(strip_ws(raw.cast("string")))
+    return parse_clean(clean_text(raw))
+
+
+def parse_clean(s: Column) -> Column:
+    """``parse_datetime`` on text already passed through ``clean_text``."""
 
     iso = _make(
         _grp(s, ISO_RE, 1), _grp(s, ISO_RE, 2), _grp(s, ISO_RE, 3),
@@ -113,6 +122,24 @@ def parse_datetime(raw: Column) -> Column:
     )
 
 
+def with_normalized_datetimes(df: DataFrame, columns, keep_parsed: dict[str, str] | None = None) -> DataFrame:
+    """Normalise the listed date columns that exist, in place.
+
+    The cleaned text is staged as its own column first, so the parser reads a
+    column reference instead of repeating the cleaning expression.
+    ``keep_parsed`` maps a column to a name under which its timestamp is kept.
+    """
+    present = [c for c in columns if c in df.columns]
+    if not present:
+        return df
+    keep_parsed = keep_parsed or {}
+    staged = df.withColumns({f"__clean_{c}": clean_text(F.col(c)) for c in present})
+    parsed = staged.withColumns({f"__ts_{c}": parse_clean(F.col(f"__clean_{c}")) for c in present})
+    out = parsed.withColumns({c: F.date_format(F.col(f"__ts_{c}"), OUTPUT_PATTERN) for c in present})
+    out = out.withColumnsRenamed({f"__ts_{c}": name for c, name in keep_parsed.items() if c in present})
+    return out.drop(*[f"__clean_{c}" for c in present], *[f"__ts_{c}" for c in present if c not in keep_parsed])
+
+
 def normalize_datetime(raw: Column) -> Column:
     """Render a parsed free-text date as dd/MM/yyyy HH:mm, NULL when invalid."""
     return F.date_format(parse_datetime(raw), OUTPUT_PATTERN)

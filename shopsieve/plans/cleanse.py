@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsieve.config import RunContext
-from shopsieve.functions.datetimes import normalize_datetime, parse_datetime
+from shopsieve.functions.datetimes import with_normalized_datetimes
 from shopsieve.functions.emails import normalize_email
 from shopsieve.functions.flags import normalize_flag
 from shopsieve.functions.prices import with_price
-from shopsieve.operators.reshape import apply_if_present, explode_variants, flatten_products, require_columns
+from shopsieve.operators.reshape import explode_variants, flatten_products, require_columns
 from shopsieve.operators.rules import first_failure_reason, rank_within_file
 
 # Audit value stamped on valid rows by the cleanses.
@@ -47,8 +47,7 @@ def _label_products(records: DataFrame, keep_empty: bool = False) -> DataFrame:
     require_columns(records, ["variants"], "product records")
     df = explode_variants(records, keep_empty=keep_empty)
     df = with_price(df, "variant_price", "p", outputs=("amount", "fixed"))
-    df = df.withColumn("created_ts", parse_datetime(F.col("created_at")))
-    df = apply_if_present(df, ["created_at", "updated_at", "published_at"], normalize_datetime)
+    df = with_normalized_datetimes(df, ["created_at", "updated_at", "published_at"], {"created_at": "created_ts"})
     # Repeats of an id within one file: earliest creation first, then position in the file.
     order = [F.col("created_ts").asc_nulls_first(), F.col("record_pos"), F.col("variant_pos")]
     df = df.withColumn("row_num", rank_within_file("id", order))
@@ -65,7 +64,7 @@ def _label_products(records: DataFrame, keep_empty: bool = False) -> DataFrame:
 
 
 def _label_locations(records: DataFrame) -> DataFrame:
-    df = apply_if_present(records, ["created_at", "updated_at"], normalize_datetime)
+    df = with_normalized_datetimes(records, ["created_at", "updated_at"])
     order = [F.col("country_code").asc_nulls_first(), F.col("record_pos")]
     df = df.withColumn("row_num", rank_within_file("id", order))
     reason = first_failure_reason([
@@ -79,7 +78,7 @@ def _label_locations(records: DataFrame) -> DataFrame:
 
 
 def _label_collections(records: DataFrame) -> DataFrame:
-    df = apply_if_present(records, ["updated_at", "published_at"], normalize_datetime)
+    df = with_normalized_datetimes(records, ["updated_at", "published_at"])
     order = [F.col("title").asc_nulls_first(), F.col("record_pos")]
     df = df.withColumn("row_num", rank_within_file("id", order))
     # The reason text keeps the wording downstream consumers already match on.
@@ -97,9 +96,10 @@ def label_flat(df: DataFrame, key: str = "product_id") -> DataFrame:
     """Clean price, date, e-mail and flag of flat records and label each row. No duplicate check."""
     df = with_price(df.withColumnRenamed("price", "raw_price"), "raw_price", "p", outputs=("amount", "significant"))
     df = df.withColumnsRenamed({"created_at": "raw_created_at", "email": "raw_email", "is_active": "raw_is_active"})
+    df = df.withColumn("created_at", F.col("raw_created_at"))
+    df = with_normalized_datetimes(df, ["created_at"])
     df = df.withColumns({
         "price": F.col("p_significant"),
-        "created_at": normalize_datetime(F.col("raw_created_at")),
         "email": normalize_email(F.col("raw_email")),
         "is_active": normalize_flag(F.col("raw_is_active")),
     })
