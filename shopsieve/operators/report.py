@@ -44,19 +44,28 @@ def record_counts(labelled: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def reason_breakdown(labelled: Mapping[str, DataFrame]) -> DataFrame:
-    """Rejected rows per entity and reason."""
-    return (
-        _union_labelled(labelled)
-        .filter(F.col("reason").isNotNull())
-        .groupBy("entity", "reason")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
+    """Rejected rows per entity and reason (aggregated per entity, then the small results unioned)."""
+    parts = [
+        df.filter(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(entity).alias("entity"), "reason", "rows")
+        for entity, df in labelled.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def quality_scorecard(labelled: Mapping[str, DataFrame]) -> DataFrame:
     """Per shop and entity: rows, valid rows, valid share and the most common rejection reason."""
-    df = _union_labelled(labelled, ["source_path"]).withColumn("shop", path_segment(F.col("source_path"), 2))
-    per_reason = df.groupBy("shop", "entity", "reason").agg(F.count(F.lit(1)).alias("n"))
+    parts = [
+        df.groupBy(path_segment(F.col("source_path"), 2).alias("shop"), "reason").agg(F.count(F.lit(1)).alias("n"))
+        .select("shop", F.lit(entity).alias("entity"), "reason", "n")
+        for entity, df in labelled.items()
+    ]
+    per_reason = parts[0]
+    for p in parts[1:]:
+        per_reason = per_reason.unionByName(p)
     return per_reason.groupBy("shop", "entity").agg(
         F.sum("n").alias("rows"),
         F.sum(F.when(F.col("reason").isNull(), F.col("n")).otherwise(0)).alias("valid_rows"),
