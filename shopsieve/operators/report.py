@@ -43,17 +43,22 @@ def record_counts(labelled: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def reason_breakdown(labelled: Mapping[str, DataFrame]) -> DataFrame:
-    """Rejected rows per entity and reason (aggregated per entity, then the small results unioned)."""
-    parts = [
-        df.filter(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(entity).alias("entity"), "reason", "rows")
-        for entity, df in labelled.items()
-    ]
+def reason_breakdown(labelled: Mapping[str, DataFrame], reasons: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Rejected rows per entity and reason.
+
+    Each entity's labels are known from its spec, so one global aggregation of
+    ``count_if`` per label replaces a grouped aggregate on the derived reason.
+    """
+    parts = []
+    for entity, df in labelled.items():
+        labels = list(reasons[entity])
+        agg = df.agg(*[F.count_if(F.col("reason") == r).alias(f"_n{i}") for i, r in enumerate(labels)])
+        pairs = F.array(*[F.struct(F.lit(r).alias("reason"), F.col(f"_n{i}").alias("rows")) for i, r in enumerate(labels)])
+        parts.append(agg.select(F.inline(pairs)).select(F.lit(entity).alias("entity"), "reason", "rows"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.filter(F.col("rows") > 0)
 
 
 def quality_scorecard(labelled: Mapping[str, DataFrame]) -> DataFrame:

@@ -87,7 +87,7 @@ def record_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reason_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    return report.reason_breakdown(_labelled_all(spark, root))
+    return report.reason_breakdown(_labelled_all(spark, root), {e: s.reasons for e, s in C.SPECS.items()})
 
 
 def quality_scorecard_by_shop(spark: SparkSession, root: str) -> DataFrame:
