@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shopsieve.llm import byte_bpe, mixing, near_copies, quality_forest, secrets, shards, simhash
+from shopsieve.llm import byte_bpe, mixing, near_copies, quality_forest, repeat_removal, secrets, shards, simhash
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -50,3 +50,15 @@ def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document: fixed patterns, and what a network trained on their findings adds."""
     docs = _table(spark, tables_dir, "documents")
     return secrets.scan_documents(docs, secrets.fit_secret_network(secrets.label_findings(docs)))
+
+
+def cut_repeated_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the words of 20-word passages that occur earlier."""
+    cut = repeat_removal.cut_repeated_words(_table(spark, tables_dir, "documents"), 20)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def cut_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the 400-byte strings that occur more than once."""
+    cut = repeat_removal.cut_repeated_bytes(_table(spark, tables_dir, "documents"), 400)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,3 +25,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Write the rows to the shared folder and go on from there, so that a lost executor costs no recomputation."""
     checkpoint_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def write_and_read(df: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as a compressed table of its own, for wide or long results."""
+    spark = df.sparkSession
+    path = f"{checkpoint_folder(spark)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

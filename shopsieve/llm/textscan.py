@@ -127,3 +127,8 @@ def repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     twice[order[1:]] |= same
     twice[order[:-1]] |= same
     return twice, later
+
+
+def byte_values(data: np.ndarray) -> np.ndarray:
+    """A fixed random 64-bit value for each byte."""
+    return _BYTE_VALUES[data]
