@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from shopsieve.llm.components import connected_components
 from shopsieve.llm.sketches import shingle_sets, similarity_sketch
-from shopsieve.llm.storage import checkpoint
+from shopsieve.llm.storage import checkpoint, write_and_read
 from shopsieve.llm.textscan import mix, slices
 
 BANDS, ROWS_EACH = 32, 4
@@ -47,11 +47,15 @@ def _sketch_rows(docs: DataFrame, words_each: int) -> DataFrame:
 
 
 def _candidates(classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs (doc_id, hub) that share a band and whose set sizes allow the similarity."""
+    """Pairs (doc_id, hub) that share a band and whose set sizes allow the similarity.
+
+    Counts and hubs are written before they are joined, so that Spark can split a very common band over tasks.
+    """
     bands = classes.select("first_id", "n_shingles", F.explode("bands").alias("band"))
-    shared = checkpoint(bands.join(bands.groupBy("band").agg(F.count("*").alias("n_classes")).where("n_classes > 1"), "band"))
+    sizes = write_and_read(bands.groupBy("band").agg(F.count("*").alias("n_classes")).where("n_classes > 1"))
+    shared = write_and_read(bands.join(sizes, "band"))
     reach = shared.groupBy("first_id").agg(F.sum("n_classes").alias("reach"))
-    hubs = shared.join(reach, "first_id").groupBy("band").agg(F.max(F.struct("reach", "first_id", "n_shingles")).alias("hub"))
+    hubs = write_and_read(shared.join(reach, "first_id").groupBy("band").agg(F.max(F.struct("reach", "first_id", "n_shingles")).alias("hub")))
     fits = F.least("n_shingles", "hub.n_shingles") * 100 >= F.greatest("n_shingles", "hub.n_shingles") * percent
     return shared.join(hubs, "band").where((F.col("first_id") != F.col("hub.first_id")) & fits).select(
         F.col("first_id").alias("doc_id"), F.col("hub.first_id").alias("hub")).distinct()
