@@ -119,7 +119,7 @@ def find_repeats(docs: DataFrame, what: Passages) -> DataFrame:
     texts = docs.select("doc_id", "text")
     known = texts.where("doc_id is not null")
     runs = _runs(known, what)
-    again = runs.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
+    again = write_and_read(runs.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor"))
     runs = write_and_read(runs.join(again, "anchor"))
 
     place = F.struct("doc_id", "start")
