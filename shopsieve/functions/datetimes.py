@@ -23,7 +23,7 @@ from shopsieve.functions.text import strip_ws
 
 OUTPUT_PATTERN = "dd/MM/yyyy HH:mm"
 
-# English month names with their month numbers; three-letter forms are accepted too.
+# English month names with their month numbers; free text may shorten them to three letters.
 MONTHS = [
     "january", "february", "march", "april", "may", "june",
     "july", "august", "september", "october", "november", "december",
@@ -36,8 +36,9 @@ ISO_RE = (
 NUMERIC_RE = r"^(\d{1,2})[/-](\d{1,2})[/-](\d{4}|\d{2})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?$"
 _MONTH_ALT = "|".join(sorted({m for m in MONTHS} | {m[:3] for m in MONTHS} | {"sept"}, key=len, reverse=True))
 _TIME_TAIL = r"(?:\s+at\s+(\d{1,2}):(\d{2})(?:\s*(am|pm))?)?"
-MONTH_FIRST_RE = rf"^(?:\S+\s+)*?({_MONTH_ALT})\s+(\d{{1,2}}),?\s+(\d{{4}}){_TIME_TAIL}$"
-DAY_FIRST_RE = rf"^(?:\S+\s+)*?(\d{{1,2}})\s+({_MONTH_ALT})\s+(\d{{4}}){_TIME_TAIL}$"
+_MONTH_NAMES = "|".join(MONTHS)
+MONTH_FIRST_RE = rf"^(?:\S+\s+)*?({_MONTH_NAMES})\s+(\d{{1,2}}),\s+(\d{{4}}){_TIME_TAIL}$"
+DAY_FIRST_RE = rf"^(?:\S+\s+)*?(\d{{1,2}})\s+({_MONTH_NAMES})\s+(\d{{4}}){_TIME_TAIL}$"
 
 
 def _month_number(name: Column) -> Column:

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 
 import pandas as pd
 from pyspark.sql import Column
@@ -27,12 +28,14 @@ from pyspark.sql import types as T
 _BIG = "9999999999999999999999999999999999999.5"
 _POS_MARK = "\u0000+nonfinite\u0000"
 _NEG_MARK = "\u0000-nonfinite\u0000"
+_SPACE = re.compile(r"[ \t\n\r]*")
 
 INSPECT_SCHEMA = T.StructType([
     T.StructField("wellformed", T.BooleanType()),
     T.StructField("kind", T.StringType()),
     T.StructField("size", T.IntegerType()),
     T.StructField("canonical", T.StringType()),
+    T.StructField("elements", T.ArrayType(T.StringType())),
 ])
 
 
@@ -60,44 +63,98 @@ def _replace_nonfinite(v):
     return v
 
 
-def inspect_body(text):
-    """(wellformed, kind, array size, canonical text or None) for one body."""
-    if text is None:
-        return (None, None, None, None)
-    flags = {"special": False}
+class _Parser:
+    """Python's JSON parser, noting values that need a canonical text: repeated keys and non-finite numbers."""
+
+    def __init__(self) -> None:
+        self.special = False
+        self.decoder = json.JSONDecoder(object_pairs_hook=self._object, parse_constant=self._constant)
 
-    def pairs_hook(pairs):
-        if len({k for k, _ in pairs}) != len(pairs):
-            flags["special"] = True
-        return dict(pairs)
+    def _object(self, pairs):
+        value = dict(pairs)
+        self.special |= len(value) != len(pairs)
+        return value
 
-    def constant_hook(name):
-        flags["special"] = True
+    def _constant(self, name):
+        self.special = True
         return float(name)
 
+    def read(self, text, at):
+        """The value that starts at a position, its end, and a text of it that Spark can parse."""
+        self.special = False
+        value, end = self.decoder.raw_decode(text, at)
+        if not self.special:
+            return value, end, text[at:end]
+        canonical = json.dumps(_replace_nonfinite(value))
+        return value, end, canonical.replace(json.dumps(_POS_MARK), _BIG).replace(json.dumps(_NEG_MARK), "-" + _BIG)
+
+
+def _read_array(parser, text, at):
+    """Texts of the elements of the array that starts at a position, and the array's end."""
+    found = []
+    at = _SPACE.match(text, at + 1).end()
+    if text[at:at + 1] == "]":
+        return found, at + 1
+    while True:
+        _, at, element = parser.read(text, at)
+        found.append(element)
+        at = _SPACE.match(text, at).end()
+        if text[at:at + 1] == "]":
+            return found, at + 1
+        if text[at:at + 1] != ",":
+            raise ValueError("array goes on without a comma")
+        at = _SPACE.match(text, at + 1).end()
+
+
+def inspect_body(text):
+    """(wellformed, kind, array size, canonical text if it differs, texts of array elements) for one body."""
+    if text is None:
+        return (None, None, None, None, None)
+    parser = _Parser()
+    start = _SPACE.match(text).end()
+    canonical = elements = None
     try:
-        value = json.loads(text, object_pairs_hook=pairs_hook, parse_constant=constant_hook)
+        if text[start:start + 1] == "[":
+            elements, end = _read_array(parser, text, start)
+            kind = "array"
+        else:
+            value, end, canonical = parser.read(text, start)
+            kind = _kind(value)
+            canonical = canonical if parser.special else None
     except (ValueError, RecursionError):
-        return (False, None, None, None)
-    kind = _kind(value)
-    size = len(value) if kind == "array" else None
-    canonical = None
-    if flags["special"]:
-        canonical = json.dumps(_replace_nonfinite(value), ensure_ascii=False)
-        canonical = canonical.replace(json.dumps(_POS_MARK), _BIG).replace(json.dumps(_NEG_MARK), "-" + _BIG)
-    return (True, kind, size, canonical)
+        return (False, None, None, None, None)
+    if _SPACE.match(text, end).end() != len(text):
+        return (False, None, None, None, None)
+    return (True, kind, None if elements is None else len(elements), canonical, elements)
 
 
 @F.pandas_udf(INSPECT_SCHEMA)
 def inspect_json(bodies: pd.Series) -> pd.DataFrame:
     """Vectorised ``inspect_body`` over a batch of bodies."""
     rows = [inspect_body(b) for b in bodies]
-    out = pd.DataFrame(rows, columns=["wellformed", "kind", "size", "canonical"])
+    out = pd.DataFrame(rows, columns=["wellformed", "kind", "size", "canonical", "elements"])
     out["size"] = out["size"].astype("Int32")
     out["wellformed"] = out["wellformed"].astype("boolean")
     return out
 
 
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def written_prices(products: pd.Series) -> pd.Series:
+    """Price of each variant of a product record, numbers as the text that was written (12.50 stays 12.50)."""
+    def prices(text):
+        try:
+            record = json.loads(text, parse_float=str, parse_int=str)
+        except (TypeError, ValueError, RecursionError):
+            return None
+        variants = record.get("variants") if isinstance(record, dict) else None
+        if not isinstance(variants, list):
+            return None
+        found = [v.get("price") if isinstance(v, dict) else None for v in variants]
+        return [p if isinstance(p, str) else None for p in found]
+
+    return products.map(prices)
+
+
 def body_variant(body: Column, info: Column) -> Column:
     """The body as a variant, for well-formed bodies only (NULL otherwise)."""
     canonical = info.getField("canonical")

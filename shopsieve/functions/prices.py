@@ -91,9 +91,8 @@ def parse_price(raw: Column, usd_rate: str = DEFAULT_USD_RATE) -> PriceParts:
     value = F.when(plain, cleaned.try_cast(_AMOUNT_TYPE))
     negative = plain & cleaned.startswith("-") & F.regexp_like(cleaned, F.lit(r"^-[0.]*[1-9]"))
     rate = F.lit(usd_rate).cast("decimal(9,4)")
-    # decimal(30,18) * decimal(9,4) keeps 20 decimals; dollar amounts of 1e12 or more overflow to NULL,
-    # which is right because they exceed the limit once converted.
-    converted = F.when(is_usd, value.cast("decimal(30,18)") * rate).otherwise(value)
+    # Dollar amounts of 1e14 or more become NULL, which is right because they exceed the limit once converted.
+    converted = F.when(is_usd, value.try_cast("decimal(32,18)") * rate).otherwise(value)
     amount = F.when(
         plain & ~negative & converted.isNotNull() & (converted < F.lit(PRICE_LIMIT).cast("decimal(38,2)")),
         F.abs(converted).cast(_AMOUNT_TYPE),

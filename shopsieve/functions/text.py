@@ -43,7 +43,7 @@ def last_segment(path: Column) -> Column:
 def snapshot_time(path: Column) -> Column:
     """The yyyy-MM-ddTHH-mm-ss time in the last path segment, as timestamp_ntz; NULL without one."""
     raw = F.regexp_extract(last_segment(path), SNAPSHOT_RE, 1)
-    return F.try_to_timestamp(F.nullif(raw, F.lit("")), F.lit("yyyy-MM-dd'T'HH-mm-ss")).cast("timestamp_ntz")
+    return F.regexp_replace(raw, r"T(\d{2})-(\d{2})-", "T$1:$2:").try_cast("timestamp_ntz")
 
 
 def file_entity(path: Column) -> Column:

@@ -14,7 +14,7 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsieve.functions.jsontext import body_variant, inspect_json
+from shopsieve.functions.jsontext import inspect_json
 from shopsieve.functions.text import file_entity, last_segment, path_segment
 from shopsieve.operators.jsonschema import compile_schema, entity_predicate
 
@@ -22,16 +22,11 @@ from shopsieve.operators.jsonschema import compile_schema, entity_predicate
 CLEANSED_ENTITIES = ["products", "locations", "custom_collections"]
 PATH_WORDS = [("product", "products"), ("location", "locations"), ("custom_collections", "custom_collections")]
 
-MAX_SCHEMAS = 10_000
-
 
 def load_schemas(entity_schemas: DataFrame) -> dict[str, dict]:
     """Entity to parsed JSON Schema, latest version per entity. The table is small configuration."""
     latest = entity_schemas.groupBy("entity").agg(F.max_by("schema_json", "version").alias("schema_json"))
-    rows = latest.limit(MAX_SCHEMAS + 1).collect()
-    if len(rows) > MAX_SCHEMAS:
-        raise ValueError("entity_schemas is configuration and must stay small")
-    return {r["entity"]: json.loads(r["schema_json"]) for r in rows}
+    return {r["entity"]: json.loads(r["schema_json"]) for r in latest.collect()}
 
 
 def classify_entity(path: Column) -> Column:
@@ -44,7 +39,11 @@ def classify_entity(path: Column) -> Column:
 
 
 def with_file_info(files: DataFrame) -> DataFrame:
-    """Add shop, zone, file_name, entity and the parsed body (``info`` struct and variant ``doc``)."""
+    """Add shop, zone, file_name, entity, what the body is (``info``) and its array elements as variants (``doc``).
+
+    Elements are converted one by one, so a file may be of any size. An element that no variant can hold is NULL,
+    which every check counts as failing.
+    """
     df = files.withColumns({
         "shop": path_segment(F.col("path"), 2),
         "zone": path_segment(F.col("path"), 3),
@@ -52,7 +51,7 @@ def with_file_info(files: DataFrame) -> DataFrame:
         "entity": file_entity(F.col("path")),
         "info": inspect_json(F.col("body")),
     })
-    return df.withColumn("doc", body_variant(F.col("body"), F.col("info")))
+    return df.withColumn("doc", F.transform(F.col("info").getField("elements"), F.try_parse_json))
 
 
 def not_marker(path: Column) -> Column:
@@ -60,7 +59,7 @@ def not_marker(path: Column) -> Column:
 
 
 def elements(doc: Column) -> Column:
-    return F.try_variant_get(doc, "$", "array<variant>")
+    return doc
 
 
 def is_array(info: Column) -> Column:
@@ -77,7 +76,7 @@ def judge_incoming(files: DataFrame, schemas: dict[str, dict], zone: str = "inco
     """Verdict per file of one zone: entity, zone to route to, destination path, reason and bad index."""
     df = with_file_info(files.filter(not_marker(F.col("path")) & (path_segment(F.col("path"), 3) == zone)))
     info = F.col("info")
-    known = F.col("entity").isin(list(schemas)) if schemas else F.lit(False)
+    known = F.coalesce(F.col("entity").isin(list(schemas)), F.lit(False)) if schemas else F.lit(False)
     bad = lowest_failing(F.col("doc"), lambda x: entity_predicate(schemas, F.col("entity"), x))
     df = df.withColumn("bad_index", F.when(F.col("body").isNotNull() & is_array(info) & known, bad))
     reason = (
@@ -100,7 +99,7 @@ def judge_incoming(files: DataFrame, schemas: dict[str, dict], zone: str = "inco
         .when(F.col("reason_code") == "not_a_list", F.lit("Top-level structure should be a list"))
         .when(F.col("reason_code") == "unknown_entity", F.lit("No schema for this entity"))
         .when(F.col("reason_code") == "schema", F.concat(
-            F.lit("Validation error in "), F.col("entity"), F.lit(" index "), F.col("bad_index").cast("string")))
+            F.lit("Record "), F.col("bad_index").cast("string"), F.lit(" does not match the schema of "), F.col("entity")))
     )
     dest = F.when(
         F.col("body").isNotNull(),
@@ -122,7 +121,7 @@ def triage_failed(files: DataFrame) -> DataFrame:
         "dest_path": F.when(
             F.col("outcome") == "failed-again", F.replace(F.col("path"), F.lit("failed/"), F.lit("failed-again/"))
         ),
-        "cleansable": (F.col("outcome") == "repairable") & F.col("entity").isin(CLEANSED_ENTITIES),
+        "cleansable": (F.col("outcome") == "repairable") & F.coalesce(F.col("entity").isin(CLEANSED_ENTITIES), F.lit(False)),
     })
 
 
@@ -179,9 +178,9 @@ def judge_flattened_products(files: DataFrame, flat_schema: dict) -> DataFrame:
     df = df.withColumns({"reason_code": reason, "bad_index": F.when(arr, first_bad)})
     message = (
         F.when(F.col("reason_code") == "no_price", F.concat(
-            F.lit("'price' is missing in variants[0] for product index "), F.col("bad_index").cast("string")))
+            F.lit("The first variant has no price in record "), F.col("bad_index").cast("string")))
         .when(F.col("reason_code") == "schema", F.concat(
-            F.lit("Validation error in product index "), F.col("bad_index").cast("string")))
+            F.lit("The flat form does not match its schema in record "), F.col("bad_index").cast("string")))
         .when(F.col("reason_code") == "not_a_list", F.lit("Top-level structure should be a list"))
         .when(F.col("reason_code") == "malformed", F.lit("Body is not one well-formed JSON value"))
     )

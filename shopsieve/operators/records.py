@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopsieve.functions.jsontext import written_prices
 from shopsieve.operators.gate import elements
 from shopsieve.operators.jsonschema import kind
 
@@ -21,11 +22,11 @@ def json_text(v: Column) -> Column:
     return F.when(kind(v) == "string", F.try_variant_get(v, "$", "string"))
 
 
-def json_scalar_text(v: Column) -> Column:
-    """A JSON string as given, a JSON number as its text, else NULL."""
+def json_scalar_text(v: Column, written: Column) -> Column:
+    """A JSON string as given, a JSON number as the text that was written, else NULL."""
     k = kind(v)
     return F.when(k == "string", F.try_variant_get(v, "$", "string")).when(
-        k.isin("int", "decimal", "double"), F.to_json(v)
+        k.isin("int", "decimal", "double"), F.coalesce(written, F.to_json(v))
     )
 
 
@@ -35,16 +36,19 @@ def _get(v: Column, key: str) -> Column:
 
 def typed_products(files: DataFrame) -> DataFrame:
     """One typed product record per array element, ``record_pos`` its index; unknown keys ignored."""
-    df = files.select(F.col("path").alias("source_path"), F.posexplode(elements(F.col("doc"))).alias("record_pos", "e"))
+    both = F.arrays_zip(elements(F.col("doc")).alias("e"), F.col("info.elements").alias("text"))
+    df = files.select(F.col("path").alias("source_path"), F.posexplode(both).alias("record_pos", "both"))
+    df = df.select("source_path", "record_pos", F.col("both.e").alias("e"), written_prices(F.col("both.text")).alias("written"))
     is_obj = kind(F.col("e")) == "object"
 
     def field(key: str, fn) -> Column:
         return F.when(is_obj, fn(_get(F.col("e"), key)))
 
     raw_variants = F.when(is_obj, F.try_variant_get(F.col("e"), "$['variants']", "array<variant>"))
-    variants = F.transform(raw_variants, lambda x: F.when(
+    variants = F.transform(raw_variants, lambda x, i: F.when(
         kind(x) == "object",
-        F.struct(json_long(_get(x, "id")).alias("id"), json_scalar_text(_get(x, "price")).alias("price")),
+        F.struct(json_long(_get(x, "id")).alias("id"), json_scalar_text(
+            _get(x, "price"), F.get(F.col("written"), i)).alias("price")),
     ))
     return df.select(
         "source_path",

@@ -12,7 +12,7 @@ def require_columns(df: DataFrame, columns: Iterable[str], source: str = "input"
     """Fail before any action when a required column is absent."""
     missing = [c for c in columns if c not in df.columns]
     if missing:
-        raise ValueError(f"{missing} field missing in {source}. Check if file is malformed or schema changed.")
+        raise ValueError(f"{source} lacks the columns {missing}")
     return df
 
 

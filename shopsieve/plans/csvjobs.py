@@ -9,7 +9,7 @@ from shopsieve.config import RunContext, work_dir
 from shopsieve.operators import audit
 from shopsieve.operators.rules import column_uniqueness as uniqueness
 from shopsieve.operators.rules import value_counts_by_column
-from shopsieve.sources.csvtext import apply_null_tokens, null_token_counts, write_csv_text
+from shopsieve.sources.csvtext import apply_null_tokens, null_token_counts, read_csv_lines, write_csv_text
 from shopsieve.sources.tables import read_table
 
 AUDIT_ORDER = ["record_ref", "created_at", "updated_at", "created_by", "amount"]
@@ -46,9 +46,7 @@ def export_audit_csv(spark: SparkSession, root: str, out_dir: str | None = None,
     run = run or RunContext()
     out_dir = out_dir or work_dir(spark, "exports", run.run_id, "audit_csv")
     write_csv_text(audit_backfill(spark, root, run), out_dir)
-    lines = spark.read.text(out_dir)
-    header = ",".join(AUDIT_ORDER)
-    return lines.filter(F.col("value") != header).select(F.col("value").alias("line"))
+    return read_csv_lines(spark, out_dir)
 
 
 # Reference SQL (DuckDB dialect) for the null-token profile, used to test csv_null_tokens.

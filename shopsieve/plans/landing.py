@@ -95,7 +95,7 @@ def product_files_missing_variants(spark: SparkSession, root: str) -> DataFrame:
         G.elements(F.col("doc")),
         lambda x: F.try_variant_get(x, "$['variants']", "variant").isNotNull(),
     )
-    return df.select("path", (~has_key).alias("missing_variants"))
+    return df.select("path", (~F.coalesce(has_key, F.lit(True))).alias("missing_variants"))
 
 
 def pending_entities(spark: SparkSession, root: str) -> DataFrame:
@@ -163,7 +163,7 @@ def schema_drift_keys(spark: SparkSession, root: str) -> DataFrame:
 def late_file_report(spark: SparkSession, root: str) -> DataFrame:
     df = _files(spark, root).select("path", "modified_at").filter(G.not_marker(F.col("path")))
     df = df.withColumn("snapshot_at", snapshot_time(F.col("path"))).filter(F.col("snapshot_at").isNotNull())
-    lag = (F.unix_micros(F.col("modified_at").cast("timestamp")) - F.unix_micros(F.col("snapshot_at").cast("timestamp"))) / 3.6e9
+    lag = F.expr("cast(cast(modified_at - snapshot_at as interval second) as decimal(18, 6))") / 3600
     return df.withColumn("lag_hours", lag.cast("double")).filter(F.col("lag_hours") > 24).select(
         "path", "snapshot_at", "modified_at", "lag_hours"
     )

@@ -48,10 +48,21 @@ def write_csv_text(df: DataFrame, path: str, single_file: bool = True) -> None:
     ``single_file`` produces one CSV file (one writer task); leave it off for large
     tables and the folder holds one file per partition, each with its header.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     out.write.mode("overwrite").options(**_CSV_OPTIONS, nullValue="", emptyValue='""').csv(path)
 
 
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a written CSV as lines: fields with a comma, quote or line break are quoted, NULL is empty.
+
+    Rows are read as CSV, not as text, so a quoted line break stays within its row and the header is not data.
+    """
+    df = spark.read.options(**_CSV_OPTIONS, multiLine="true", inferSchema="false").csv(path)
+    quoted = lambda c: F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
+    fields = [F.when(F.regexp_like(F.col(c), F.lit('[,"\r\n]')), quoted(F.col(c))).otherwise(F.coalesce(F.col(c), F.lit(""))) for c in df.columns]
+    return df.select(F.concat_ws(",", *fields).alias("line"))
+
+
 def null_token_counts(df: DataFrame) -> DataFrame:
     """Per column: all cells and the cells that are NULL under the token rule."""
     agg = df.agg(F.count(F.lit(1)).alias("_cells"), *[F.count_if(is_token_null(F.col(c))).alias(c) for c in df.columns])

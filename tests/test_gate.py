@@ -19,7 +19,7 @@ from shopsieve.operators.jsonschema import compile_schema
     ("[1] junk", False, None), ("{'a': 1}", False, None), ('[{"id":3,', False, None), (" [1]", False, None),
 ])
 def test_inspect_body(body, ok, kind):
-    wellformed, k, _, _ = inspect_body(body)
+    wellformed, k, *_ = inspect_body(body)
     assert wellformed is ok
     assert k == kind
 
