@@ -9,7 +9,7 @@ duplicate key, so ranking stays within a file and needs one shuffle.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -148,6 +148,8 @@ FLAT = EntitySpec(
     stamp_format=FLAT_STAMP,
     per_file_log=False,
 )
+FLATTENED = replace(
+    FLAT, entity="flattened_products", log_entity="flattened_products", labeller=lambda df: label_flat(flatten_products(df)))
 SPECS = {s.entity: s for s in (PRODUCTS, LOCATIONS, COLLECTIONS, FLAT)}
 
 
@@ -186,10 +188,6 @@ def rejected_rows(labelled: DataFrame, spec: EntitySpec) -> DataFrame:
     return labelled.filter(F.col("reason").isNotNull()).select(*cols, "reason")
 
 
-def reason_counts(reasons: Sequence[str]) -> list[Column]:
-    return [F.count_if(F.col("reason") == r).alias(f"_n{i}") for i, r in enumerate(reasons)]
-
-
 def per_file_log(labelled: DataFrame, spec: EntitySpec, present: Column | None = None) -> DataFrame:
     """One log row per source file: counts and a reason-to-count map, in a single aggregation.
 

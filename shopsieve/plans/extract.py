@@ -9,11 +9,13 @@ that entity of that run; other entities and runs are unaffected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsieve.config import RunContext, work_dir
 from shopsieve.functions.jsontext import body_variant, first_key, inspect_json, next_link
 from shopsieve.operators.chains import reach_from_start
+from shopsieve.sources.files import write_arrays
 from shopsieve.sources.tables import read_table
 
 RUN = ["shop_domain", "run_started_at", "entity"]
@@ -55,44 +57,52 @@ def api_error_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
-    """One page per (run, entity, url): the later fetch (then the larger request id)."""
+    """One row per (run, entity, url), without its body: the later fetch (then the larger request id)."""
     order = F.struct("fetched_at", "request_id")
-    cols = [c for c in pages.columns if c not in (*RUN, "url")]
-    latest = pages.groupBy(*RUN, "url").agg(F.max_by(F.struct(*cols), order).alias("p"))
-    return latest.select(*RUN, "url", "p.*")
+    facts = F.struct("fetched_at", "request_id", "status", next_link(F.col("link")).alias("next_url"))
+    return pages.groupBy(*RUN, "url").agg(F.max_by(facts, order).alias("p")).select(*RUN, "url", "p.*")
 
 
 def walk_chains(pages: DataFrame, checkpoint: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Walk every run's chains. Returns (reached pages with page_number, per-chain outcome)."""
-    df = latest_pages(pages).withColumn("next_url", next_link(F.col("link")))
+    """Walk every run's chains. Returns (reached pages with page_number, per-chain outcome).
+
+    Only urls, states and links take part; ``with_bodies`` adds the bodies of the pages that are wanted.
+    """
+    df = latest_pages(pages)
+    df = df.checkpoint() if checkpoint else df
     targets = df.select(*RUN, F.col("url").alias("next_url"), F.lit(True).alias("next_recorded"))
-    df = df.join(targets, [*RUN, "next_url"], "left")
-    ok = F.col("status") == 200
-    recorded = F.coalesce(F.col("next_recorded"), F.lit(False))
+    df = df.join(targets, [*RUN, "next_url"], "left").withColumn("next_recorded", F.coalesce("next_recorded", F.lit(False)))
     nodes = df.select(
         *RUN,
         F.col("url").alias("node"),
-        F.when(ok & recorded, F.col("next_url")).alias("succ"),
+        F.when((F.col("status") == 200) & F.col("next_recorded"), F.col("next_url")).alias("succ"),
         F.col("url").endswith(START_SUFFIX).alias("is_start"),
     )
-    reached = reach_from_start(nodes, RUN, checkpoint=checkpoint)
-    pages_reached = reached.join(df.withColumnRenamed("url", "node"), [*RUN, "node"]).select(
-        *RUN, F.col("node").alias("url"), (F.col("dist") + 1).cast("int").alias("page_number"),
-        "status", "body", F.col("next_url"), recorded.alias("next_recorded"),
-    )
-    outcome = pages_reached.groupBy(*RUN).agg(
+    reached = reach_from_start(nodes, RUN, checkpoint=checkpoint).withColumnRenamed("node", "url")
+    reached = reached.join(df, [*RUN, "url"]).withColumn("page_number", (F.col("dist") + 1).cast("int")).drop("dist")
+    failed = F.coalesce(F.col("status") != 200, F.lit(True))
+    outcome = reached.groupBy(*RUN).agg(
         F.count(F.lit(1)).cast("int").alias("pages"),
-        F.bool_or(F.col("status") != 200).alias("_err"),
-        F.bool_or((F.col("status") == 200) & F.col("next_url").isNotNull() & ~F.col("next_recorded")).alias("_miss"),
-    ).withColumn(
-        "outcome", F.when(F.col("_err"), "http_error").when(F.col("_miss"), "missing_page").otherwise("complete")
-    ).drop("_err", "_miss")
-    return pages_reached, outcome
+        F.when(F.bool_or(failed), "http_error")
+        .when(F.bool_or(~failed & F.col("next_url").isNotNull() & ~F.col("next_recorded")), "missing_page")
+        .otherwise("complete").alias("outcome"),
+    )
+    return reached, outcome
+
+
+def with_bodies(reached: DataFrame, pages: DataFrame) -> DataFrame:
+    """Reached pages with their bodies; a response recorded twice counts once."""
+    keys = [*RUN, "url", "fetched_at", "request_id"]
+    bodies = pages.select(*[F.col(c).alias(f"_{c}") for c in keys], "body")
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys]
+    return reached.join(bodies, same).drop(*[f"_{c}" for c in keys]).dropDuplicates(keys)
 
 
 def follow_page_links(spark: SparkSession, root: str) -> DataFrame:
-    reached, outcome = walk_chains(read_table(spark, root, "api_pages"))
-    counts = envelope(reached.filter(F.col("status") == 200)).groupBy(*RUN).agg(
+    """Pages and records reached from each start page, and how the chain ended."""
+    pages = read_table(spark, root, "api_pages")
+    reached, outcome = walk_chains(pages)
+    counts = envelope(with_bodies(reached.filter(F.col("status") == 200), pages)).groupBy(*RUN).agg(
         F.sum(F.coalesce(F.size("records"), F.lit(0)).cast("long")).alias("records")
     )
     out = outcome.join(counts, RUN, "left")
@@ -103,7 +113,7 @@ def extracted_records(pages: DataFrame, checkpoint: bool = True) -> DataFrame:
     """Records of every complete chain: (run..., page_number, record_index, record as variant)."""
     reached, outcome = walk_chains(pages, checkpoint)
     good = outcome.filter(F.col("outcome") == "complete").select(*RUN)
-    rows = envelope(reached.join(good, RUN, "left_semi"))
+    rows = envelope(with_bodies(reached.join(good, RUN, "left_semi"), pages))
     return rows.select(*RUN, "page_number", F.posexplode("records").alias("record_index", "record"))
 
 
@@ -122,20 +132,41 @@ def extracted_duplicate_ids(spark: SparkSession, root: str) -> DataFrame:
     ).filter(F.col("copies") >= 2)
 
 
-def snapshot_manifest(records: DataFrame) -> DataFrame:
-    """One landing file per non-empty (run, entity): its path and record count."""
+def snapshot_path() -> Column:
+    """Landing path of the snapshot of a run's entity."""
     label = F.substring_index(F.col("shop_domain"), ".", 1)
     time = F.date_format(F.col("run_started_at"), "yyyy-MM-dd'T'HH-mm-ss")
+    return F.concat(F.lit("shops/"), label, F.lit("/incoming/"), F.col("entity"), F.lit("_"), time, F.lit(".json"))
+
+
+def snapshot_manifest(records: DataFrame) -> DataFrame:
+    """One landing file per non-empty (run, entity): its path and record count."""
     counts = records.groupBy(*RUN).agg(F.count(F.lit(1)).alias("record_count"))
     return counts.select(
         *RUN,
-        F.concat(F.lit("shops/"), label, F.lit("/incoming/"), F.col("entity"), F.lit("_"), time, F.lit(".json")).alias("path"),
+        snapshot_path().alias("path"),
         "record_count",
     )
 
 
-def land_entity_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    return snapshot_manifest(extracted_records(read_table(spark, root, "api_pages")))
+def write_snapshots(records: DataFrame, root: str) -> DataFrame:
+    """Write each non-empty entity of a run as one JSON-array file under ``root``; returns the manifest.
+
+    Records are sorted by file, page and position, and a file is written record by record as they stream by, so no
+    task holds a whole file.
+    """
+    manifest = snapshot_manifest(records)
+    rows = records.withColumn("path", snapshot_path()).select("path", "page_number", "record_index", F.to_json("record").alias("record"))
+    rows = rows.repartition("path").sortWithinPartitions("path", "page_number", "record_index")
+    written = write_arrays(rows.select("path", "record"), root)
+    return manifest.join(written, "path").select(*manifest.columns)
+
+
+def land_entity_snapshots(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write the extracted entities of every run as snapshot files; one row per file."""
+    out = out_root or work_dir(spark, "landing", RunContext().run_id)
+    written = write_snapshots(extracted_records(read_table(spark, root, "api_pages")), out)
+    return written.checkpoint()
 
 
 # Reference SQL (DuckDB dialect): requests, errors and retried urls per shop and entity.

@@ -7,12 +7,17 @@ the same table from a real folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsieve.config import RunContext, work_dir
 from shopsieve.functions.text import file_entity, last_segment, path_segment, snapshot_time
 from shopsieve.operators import gate as G
 from shopsieve.operators.jsonschema import entity_predicate
+from shopsieve.operators.records import COLLECTION_FIELDS, LOCATION_FIELDS, typed_products, typed_records
+from shopsieve.plans import cleanse as C
+from shopsieve.plans.outputs import run_path, write_cleanse, write_json
+from shopsieve.sources.files import write_bodies
 from shopsieve.sources.tables import read_table
 
 GATE_COLUMNS = ["path", "entity", "zone", "dest_path", "reason_code", "bad_index", "message"]
@@ -89,13 +94,15 @@ def unreadable_files(spark: SparkSession, root: str) -> DataFrame:
     return df.select("path", path_segment(F.col("path"), 3).alias("zone"), "size_bytes")
 
 
+def _misses_variants() -> Column:
+    """True for a product file with elements of which none has the key variants."""
+    has_key = F.exists(G.elements(F.col("doc")), lambda x: F.try_variant_get(x, "$['variants']", "variant").isNotNull())
+    return (F.size(F.col("doc")) > 0) & ~F.coalesce(has_key, F.lit(True))
+
+
 def product_files_missing_variants(spark: SparkSession, root: str) -> DataFrame:
     df = _array_files(spark, root).filter((F.col("entity") == "products") & (F.col("info").getField("size") > 0))
-    has_key = F.exists(
-        G.elements(F.col("doc")),
-        lambda x: F.try_variant_get(x, "$['variants']", "variant").isNotNull(),
-    )
-    return df.select("path", (~F.coalesce(has_key, F.lit(True))).alias("missing_variants"))
+    return df.select("path", _misses_variants().alias("missing_variants"))
 
 
 def pending_entities(spark: SparkSession, root: str) -> DataFrame:
@@ -134,8 +141,6 @@ def gate_flattened_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_landed_products(spark: SparkSession, root: str) -> DataFrame:
-    from shopsieve.operators.records import typed_products
-
     name = last_segment(F.col("path"))
     df = _array_files(spark, root).filter(
         (F.col("zone") == "failed") & name.startswith("products") & name.endswith(".json")
@@ -179,74 +184,81 @@ def shop_entity_freshness(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def gate_and_cleanse(spark: SparkSession, root: str, out_root: str | None = None, run=None) -> DataFrame:
-    """One run: gate incoming files, triage failed ones, cleanse repairable files of each entity.
+def _recovery_plan(spark: SparkSession, root: str, failed_now: DataFrame) -> DataFrame:
+    """(path, entity, outcome) of every readable file that failed, in this run (``failed_now``: path) or earlier."""
+    files = _files(spark, root).filter(G.not_marker(F.col("path")) & F.col("body").isNotNull())
+    earlier = files.filter(path_segment(F.col("path"), 3) == "failed").select("path")
+    df = G.with_file_info(files.join(earlier.union(failed_now.select("path")), "path", "left_semi"))
+    usable = (
+        F.col("file_name").startswith(F.col("entity")) & F.col("file_name").endswith(".json")
+        & G.is_array(F.col("info")) & ~((F.col("entity") == "products") & _misses_variants())
+    )
+    return df.select("path", "entity", (
+        F.when(~F.col("info").getField("wellformed"), F.lit("failed-again"))
+        .when(~F.coalesce(F.col("entity").isin(G.CLEANSED_ENTITIES), F.lit(False)), F.lit("no_job"))
+        .when(F.coalesce(usable, F.lit(False)), F.lit("cleansed")).otherwise(F.lit("skipped"))
+    ).alias("outcome"))
+
 
-    Writes under ``out_root`` (default: a run folder in the shared work area):
-    copies of judged bodies at their destination paths, the verdict manifests,
-    processed and invalid rows per entity and the per-file run logs, each in this
-    run's ``run_id=`` partition. Input is never moved or deleted. Returns one row
-    per (stage, name) with the row count it wrote.
+def _recover(spark: SparkSession, root: str, failed_now: DataFrame, out: str, run: RunContext) -> DataFrame:
+    """Cleanse the usable failed files and set malformed ones aside; one row per failed file.
+
+    The plan is stored without bodies, and each entity's cleanse reads only the bodies of its own files.
     """
-    from shopsieve.config import RunContext, work_dir
-    from shopsieve.operators.records import COLLECTION_FIELDS, LOCATION_FIELDS, typed_products, typed_records
-    from shopsieve.plans import cleanse as C
-    from shopsieve.sources.files import write_bodies
-
-    run = run or RunContext()
-    out = (out_root or work_dir(spark, "runs", run.run_id)).rstrip("/")
-    part = f"run_id={run.run_id}"
+    path = run_path(out, "manifests", "recovery", run)
+    _recovery_plan(spark, root, failed_now).write.mode("overwrite").parquet(path)
+    plan = spark.read.parquet(path)
     files = _files(spark, root)
-    schemas = _schemas(spark, root)
+    again = files.join(plan.filter("outcome = 'failed-again'").select("path"), "path", "left_semi")
+    copies = again.select("body", F.regexp_replace("path", "^([^/]*/[^/]*)/[^/]*/", "$1/failed-again/").alias("dest_path"))
+    write_json(write_bodies(copies, f"{out}/zones"), run_path(out, "manifests", "failed_again", run))
+    readers = {
+        C.PRODUCTS: typed_products,
+        C.LOCATIONS: lambda df: typed_records(df, LOCATION_FIELDS),
+        C.COLLECTIONS: lambda df: typed_records(df, COLLECTION_FIELDS),
+    }
+    counts = []
+    for spec, read in readers.items():
+        chosen = plan.filter((F.col("outcome") == "cleansed") & (F.col("entity") == spec.entity)).select("path")
+        typed = run_path(out, "records", spec.entity, run)
+        read(G.with_file_info(files.join(chosen, "path", "left_semi"))).write.mode("overwrite").parquet(typed)
+        records = spark.read.parquet(typed)
+        _, log = write_cleanse(spec.labeller(records), spec, chosen.withColumnRenamed("path", "source_path"), run, out)
+        counts.append(log.select(F.col("source_path").alias("path"), F.col("records_total").alias("labelled_rows")))
+    return plan.join(counts[0].union(counts[1]).union(counts[2]), "path", "left").select(
+        "path", "entity", "outcome", "labelled_rows")
+
+
+def recover_failed_files(spark: SparkSession, root: str, out_root: str | None = None,
+                         run: RunContext | None = None) -> DataFrame:
+    """Cleanse the files that the gate fails now together with those that failed earlier, and account for each.
+
+    Malformed files are copied to failed-again, files of other entities have no job, and files that no cleanse can
+    read are skipped.
+    """
+    judged = G.judge_incoming(_files(spark, root), _schemas(spark, root))
+    return _recover(spark, root, judged.filter("zone = 'failed'"), out_root or work_dir(spark, "runs"), run or RunContext())
 
-    verdicts = G.judge_incoming(files, schemas).persist()
-    triage = G.triage_failed(files).persist()
-    verdicts.select(*GATE_COLUMNS).write.mode("overwrite").json(f"{out}/manifests/gate/{part}")
-    triage.select("path", "entity", "outcome", "dest_path", "cleansable").write.mode("overwrite").json(
-        f"{out}/manifests/triage/{part}")
-    copied = write_bodies(verdicts.select("dest_path", "body"), f"{out}/zones").unionByName(
-        write_bodies(triage.select("dest_path", "body"), f"{out}/zones"))
-    copied.write.mode("overwrite").json(f"{out}/manifests/copies/{part}")
 
-    repairable = triage.filter(F.col("cleansable") & G.is_array(F.col("info")))
-    name = last_segment(F.col("path"))
-    by_entity = {
-        "products": (C.PRODUCTS, typed_products(repairable.filter(name.startswith("products")))),
-        "locations": (C.LOCATIONS, typed_records(repairable.filter(name.startswith("locations")), LOCATION_FIELDS)),
-        "custom_collections": (C.COLLECTIONS, typed_records(
-            repairable.filter(name.startswith("custom_collections")), COLLECTION_FIELDS)),
-    }
-    summary = []
-    for entity, (spec, records) in by_entity.items():
-        if entity == "products":
-            labelled = C.cleanse_products(records, keep_empty=True)
-            present = F.col("variant_pos").isNotNull()
-            rows = labelled.filter(present)
-        else:
-            labelled = spec.labeller(records)
-            present = F.lit(True)
-            rows = labelled
-        rows = rows.persist()
-        C.valid_rows(rows, spec, run).write.mode("overwrite").json(f"{out}/processed/{entity}/{part}")
-        C.rejected_rows(rows, spec).write.mode("overwrite").json(f"{out}/invalid/{entity}/{part}")
-        log = C.per_file_log(labelled, spec, present=present).withColumns({
-            "timestamp": F.lit(run.run_ts.isoformat()), "job_name": F.lit(run.job_name),
-            "processed_path": F.lit(f"{out}/processed/{entity}/{part}"),
-            "invalid_path": F.lit(f"{out}/invalid/{entity}/{part}"),
-        })
-        log.write.mode("overwrite").json(f"{out}/logs/{entity}/{part}")
-        summary.append(rows.groupBy(F.lit("cleanse").alias("stage"), F.lit(entity).alias("name")).agg(
-            F.count(F.lit(1)).alias("rows"), F.count_if(F.col("reason").isNull()).alias("valid_rows")))
-    summary.append(verdicts.groupBy(F.lit("gate").alias("stage"), F.col("zone").alias("name")).agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("reason_code").isNull()).alias("valid_rows")))
-    summary.append(triage.groupBy(F.lit("triage").alias("stage"), F.col("outcome").alias("name")).agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("cleansable")).alias("valid_rows")))
-    result = summary[0]
-    for s in summary[1:]:
-        result = result.unionByName(s)
-    written = f"{out}/summary/{part}"
-    result.write.mode("overwrite").parquet(written)
-    return spark.read.parquet(written)
+def gate_and_cleanse(spark: SparkSession, root: str, out_root: str | None = None,
+                     run: RunContext | None = None) -> DataFrame:
+    """One run: gate incoming files, copy them to their zones, and cleanse what failed now or earlier.
+
+    Writes under ``out_root`` (default: the shared work folder): copies of judged bodies at their destination paths,
+    manifests, and each entity's valid rows, rejected rows and run log. Input is never moved or deleted. Returns the
+    number of files for each stage and outcome.
+    """
+    run, out = run or RunContext(), out_root or work_dir(spark, "runs")
+    files = _files(spark, root)
+    path = run_path(out, "manifests", "gate", run)
+    G.judge_incoming(files, _schemas(spark, root)).select(*GATE_COLUMNS).write.mode("overwrite").parquet(path)
+    verdicts = spark.read.parquet(path)
+    bodies = files.select("path", "body").join(verdicts.select("path", "dest_path"), "path")
+    write_json(write_bodies(bodies, f"{out}/zones"), run_path(out, "manifests", "copies", run))
+    recovered = _recover(spark, root, verdicts.filter("zone = 'failed'"), out, run)
+    stages = verdicts.select(F.lit("gate").alias("stage"), F.col("zone").alias("outcome")).union(
+        recovered.select(F.lit("recovery"), "outcome"))
+    return stages.groupBy("stage", "outcome").agg(F.count(F.lit(1)).alias("files"))
 
 
 # Reference SQL (DuckDB dialect) for the listing-level reports.

@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsieve.config import RunContext
+from shopsieve.config import RunContext, work_dir
 from shopsieve.functions.prices import with_price
 from shopsieve.functions.text import path_segment, snapshot_time, strip_ws
 from shopsieve.operators import report
 from shopsieve.operators.reshape import explode_variants, flatten_products
 from shopsieve.operators.rules import flag_duplicates, nullability_violations
 from shopsieve.plans import cleanse as C
+from shopsieve.plans.outputs import count_written, run_path, write_cleanse
 from shopsieve.sources.tables import read_table
 
 FLAT_COLUMNS = ["source_path", "product_id", "title", "price", "created_at", "email", "is_active", "reason"]
@@ -30,46 +31,73 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 # ---- entity cleanses -------------------------------------------------------------------------
+# Each writes its run's valid rows, rejected rows and log (see ``outputs``) and returns rows of the stored result.
 
-def cleanse_products(spark: SparkSession, root: str) -> DataFrame:
+def _cleanse(spark: SparkSession, root: str, table: str, spec: C.EntitySpec, run: RunContext | None,
+             out_root: str | None = None) -> tuple[DataFrame, DataFrame]:
+    records = _t(spark, root, table)
+    return write_cleanse(spec.labeller(records), spec, records, run, out_root)
+
+
+def cleanse_products(spark: SparkSession, root: str, run: RunContext | None = None) -> DataFrame:
     """Labelled product variant rows (one row per variant)."""
-    return C.cleanse_products(_t(spark, root, "product_records")).select(*PRODUCT_LABEL_COLUMNS)
+    return _cleanse(spark, root, "product_records", C.PRODUCTS, run)[0].select(*PRODUCT_LABEL_COLUMNS)
 
 
-def cleanse_locations(spark: SparkSession, root: str) -> DataFrame:
-    return C.cleanse_locations(_t(spark, root, "location_records")).select(
+def cleanse_locations(spark: SparkSession, root: str, run: RunContext | None = None) -> DataFrame:
+    """Labelled location rows."""
+    return _cleanse(spark, root, "location_records", C.LOCATIONS, run)[0].select(
         "source_path", "record_pos", "id", "name", "country", "country_code", "created_at", "reason"
     )
 
 
-def cleanse_collections(spark: SparkSession, root: str) -> DataFrame:
-    return C.cleanse_collections(_t(spark, root, "collection_records")).select(
+def cleanse_collections(spark: SparkSession, root: str, run: RunContext | None = None) -> DataFrame:
+    """Labelled rows of custom collections."""
+    return _cleanse(spark, root, "collection_records", C.COLLECTIONS, run)[0].select(
         "source_path", "record_pos", "id", "title", "handle", "published_scope", "published_at", "reason"
     )
 
 
-def cleanse_flat_records(spark: SparkSession, root: str) -> DataFrame:
-    return C.cleanse_flat_records(_t(spark, root, "flat_records")).select(*FLAT_COLUMNS)
+def cleanse_flat_records(spark: SparkSession, root: str, run: RunContext | None = None) -> DataFrame:
+    """Labelled flat records."""
+    return _cleanse(spark, root, "flat_records", C.FLAT, run)[0].select(*FLAT_COLUMNS)
 
 
-def cleanse_flattened_products(spark: SparkSession, root: str) -> DataFrame:
-    return C.cleanse_flattened_products(_t(spark, root, "product_records")).select(
+def cleanse_flattened_products(spark: SparkSession, root: str, run: RunContext | None = None) -> DataFrame:
+    """Product records flattened and cleansed as flat records."""
+    return _cleanse(spark, root, "product_records", C.FLATTENED, run)[0].select(
         "source_path", "record_pos", *FLAT_COLUMNS[1:]
     )
 
 
 def processed_products_output(spark: SparkSession, root: str, run: RunContext | None = None) -> DataFrame:
+    """Valid product rows as the run writes them."""
     run = run or RunContext()
-    labelled = C.cleanse_products(_t(spark, root, "product_records"))
-    return C.valid_rows(labelled, C.PRODUCTS, run).select(
+    return C.valid_rows(_cleanse(spark, root, "product_records", C.PRODUCTS, run)[0], C.PRODUCTS, run).select(
         "source_path", "id", "title", "status", "vendor", "tags", "created_at", "updated_at", "published_at",
         "variant_id", "price", "created_by",
     )
 
 
-def quarantine_products_output(spark: SparkSession, root: str) -> DataFrame:
-    labelled = C.cleanse_products(_t(spark, root, "product_records"))
-    return C.rejected_rows(labelled, C.PRODUCTS)
+def quarantine_products_output(spark: SparkSession, root: str, run: RunContext | None = None) -> DataFrame:
+    """Rejected product rows as the run writes them."""
+    return C.rejected_rows(_cleanse(spark, root, "product_records", C.PRODUCTS, run)[0], C.PRODUCTS)
+
+
+def publish_cleanse_run(spark: SparkSession, root: str, run: RunContext | None = None,
+                        out_root: str | None = None) -> DataFrame:
+    """Run all four cleanses and count what is in their stored outputs, one row per entity."""
+    run, out_root = run or RunContext(), out_root or work_dir(spark, "runs")
+    tables = {"product_records": C.PRODUCTS, "location_records": C.LOCATIONS,
+              "collection_records": C.COLLECTIONS, "flat_records": C.FLAT}
+    counts = []
+    for table, spec in tables.items():
+        _cleanse(spark, root, table, spec, run, out_root)
+        valid, rejected, logs = (
+            count_written(spark, run_path(out_root, zone, spec.entity, run)) for zone in ("processed", "invalid", "logs"))
+        counts.append((spec.entity, valid, rejected, valid + rejected, logs))
+    return spark.createDataFrame(
+        counts, "entity string, valid_rows bigint, rejected_rows bigint, written_rows bigint, log_records bigint")
 
 
 def _labelled_all(spark: SparkSession, root: str, extra: tuple[str, ...] = ()) -> dict[str, DataFrame]:
@@ -94,25 +122,24 @@ def quality_scorecard_by_shop(spark: SparkSession, root: str) -> DataFrame:
     return report.quality_scorecard(_labelled_all(spark, root))
 
 
-def product_run_log(spark: SparkSession, root: str) -> DataFrame:
-    # Outer explode keeps files whose records give no variant row, with zero counts.
-    labelled = C.cleanse_products(_t(spark, root, "product_records"), keep_empty=True)
-    return C.per_file_log(labelled, C.PRODUCTS, present=F.col("variant_pos").isNotNull())
+def product_run_log(spark: SparkSession, root: str, run: RunContext | None = None) -> DataFrame:
+    """Run log of the product cleanse, one row per source file; files without variants have zero counts."""
+    return _cleanse(spark, root, "product_records", C.PRODUCTS, run)[1]
 
 
-def location_run_log(spark: SparkSession, root: str) -> DataFrame:
-    return C.per_file_log(C.cleanse_locations(_t(spark, root, "location_records")), C.LOCATIONS)
+def location_run_log(spark: SparkSession, root: str, run: RunContext | None = None) -> DataFrame:
+    """Run log of the location cleanse, one row per source file."""
+    return _cleanse(spark, root, "location_records", C.LOCATIONS, run)[1]
 
 
-def collection_run_log(spark: SparkSession, root: str) -> DataFrame:
-    return C.per_file_log(C.cleanse_collections(_t(spark, root, "collection_records")), C.COLLECTIONS)
+def collection_run_log(spark: SparkSession, root: str, run: RunContext | None = None) -> DataFrame:
+    """Run log of the collection cleanse, one row per source file."""
+    return _cleanse(spark, root, "collection_records", C.COLLECTIONS, run)[1]
 
 
-def flat_run_log(spark: SparkSession, root: str) -> DataFrame:
-    labelled = C.cleanse_flat_records(_t(spark, root, "flat_records"))
-    return labelled.agg(
-        F.count(F.lit(1)).alias("records_total"), F.count_if(F.col("reason").isNull()).alias("records_valid")
-    ).select("records_total", "records_valid", (F.col("records_total") - F.col("records_valid")).alias("records_invalid"))
+def flat_run_log(spark: SparkSession, root: str, run: RunContext | None = None) -> DataFrame:
+    """Run log of the flat cleanse: one row for the run."""
+    return _cleanse(spark, root, "flat_records", C.FLAT, run)[1]
 
 
 def daily_reject_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -215,9 +242,11 @@ def snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_product_catalog(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
-    """Merge valid product rows into the catalogue (latest landing wins) and return the catalogue."""
-    from shopsieve.config import work_dir
-    from shopsieve.operators.merge import latest_per_key, upsert
+    """Merge valid product rows into the catalogue (latest landing wins) and return the catalogue.
+
+    Without ``table_path`` the run starts a catalogue of its own in the shared work folder.
+    """
+    from shopsieve.operators.merge import upsert
 
     labelled = C.cleanse_products(_t(spark, root, "product_records"))
     rows = labelled.filter(F.col("reason").isNull()).select(
@@ -225,14 +254,16 @@ def upsert_product_catalog(spark: SparkSession, root: str, table_path: str | Non
     )
     order = ["landed_at", "source_path", "record_pos", "variant_pos"]
     out_cols = ["id", "title", "variant_id", "price", "created_at", "source_path", "landed_at"]
-    if table_path is None:
-        return latest_per_key(rows, "id", order).select(*out_cols)
-    return upsert(spark, table_path or work_dir(spark, "catalog"), rows, "id", order).select(*out_cols)
+    table_path = table_path or work_dir(spark, "tables", RunContext().run_id, "product_catalog")
+    return upsert(spark, table_path, rows, "id", order).select(*out_cols)
 
 
 def upsert_current_locations(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
-    """Merge valid locations into the current table (newest snapshot wins) and return it."""
-    from shopsieve.operators.merge import latest_per_key, upsert
+    """Merge valid locations into the current table (newest snapshot wins) and return it.
+
+    Without ``table_path`` the run starts a table of its own in the shared work folder.
+    """
+    from shopsieve.operators.merge import upsert
 
     labelled = C.cleanse_locations(_t(spark, root, "location_records"))
     rows = labelled.filter(F.col("reason").isNull()).select(
@@ -241,8 +272,7 @@ def upsert_current_locations(spark: SparkSession, root: str, table_path: str | N
     )
     order = ["snapshot_at", "source_path", "record_pos"]
     out_cols = ["id", "name", "country", "country_code", "created_at", "snapshot_at", "source_path"]
-    if table_path is None:
-        return latest_per_key(rows, "id", order).select(*out_cols)
+    table_path = table_path or work_dir(spark, "tables", RunContext().run_id, "current_locations")
     return upsert(spark, table_path, rows, "id", order).select(*out_cols)
 
 
@@ -250,7 +280,7 @@ def title_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     from shopsieve.operators.similarity import near_duplicate_pairs, normalize_text
 
     titles = _t(spark, root, "product_records").select(normalize_text(F.col("title")).alias("title"))
-    return near_duplicate_pairs(titles.filter(F.col("title") != ""), "title", 0.8)
+    return near_duplicate_pairs(titles.filter(F.col("title") != ""), "title", 0.8, certain=0.85)
 
 
 # Reference SQL (DuckDB dialect) for the record reports that need no text parsing.

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +31,12 @@ def list_landed_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the file system that its path names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def write_bodies(files: DataFrame, root: str, path_col: str = "dest_path", body_col: str = "body") -> DataFrame:
     """Write each body unchanged to ``<root>/<path>`` from the executors; returns (path, bytes_written).
 
@@ -47,7 +55,7 @@ def write_bodies(files: DataFrame, root: str, path_col: str = "dest_path", body_
                 data = body.encode("utf-8")
                 target = f"{base_path}/{rel}"
                 filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
-                tmp = target + ".partial"
+                tmp = f"{target}.{uuid.uuid4().hex}.partial"
                 with filesystem.open_output_stream(tmp) as out:
                     out.write(data)
                 filesystem.move(tmp, target)
@@ -56,3 +64,32 @@ def write_bodies(files: DataFrame, root: str, path_col: str = "dest_path", body_
 
     todo = files.filter(F.col(path_col).isNotNull() & F.col(body_col).isNotNull()).select(path_col, body_col)
     return todo.mapInPandas(write, "path string, bytes_written bigint")
+
+
+def write_arrays(records: DataFrame, root: str) -> DataFrame:
+    """Write JSON records as one array file per path; returns the paths written.
+
+    ``records`` has (path, record) with the rows of each path together in one partition, in the order of the file.
+    A file is written beside its target and renamed when it is complete, so a repeated task does no harm.
+    """
+    base = root.rstrip("/")
+
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs
+
+        filesystem, base_path = fs.FileSystem.from_uri(base if "://" in base else "file://" + base)
+        rows = ((p, r) for batch in batches for p, r in zip(batch["path"], batch["record"], strict=True))
+        for path, own in groupby(rows, key=lambda row: row[0]):
+            target = f"{base_path}/{path}"
+            filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
+            part = f"{target}.{uuid.uuid4().hex}.partial"
+            with filesystem.open_output_stream(part) as out:
+                before = b"["
+                for _, record in own:
+                    out.write(before + record.encode("utf-8"))
+                    before = b",\n"
+                out.write(b"]")
+            filesystem.move(part, target)
+            yield pd.DataFrame({"path": [path]})
+
+    return records.mapInPandas(write, "path string")
