@@ -23,7 +23,7 @@ from shopsieve.functions.text import strip_ws
 
 OUTPUT_PATTERN = "dd/MM/yyyy HH:mm"
 
-# English month names with their month numbers; free text may shorten them to three letters.
+# English month names in order; free text may shorten them to three letters.
 MONTHS = [
     "january", "february", "march", "april", "may", "june",
     "july", "august", "september", "october", "november", "december",
@@ -34,37 +34,29 @@ ISO_RE = (
     r"(?:[t ](\d{2}):(\d{2})(?::(\d{2})(?:\.\d+)?)?(?:z|[+-]\d{2}:\d{2})?)?$"
 )
 NUMERIC_RE = r"^(\d{1,2})[/-](\d{1,2})[/-](\d{4}|\d{2})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?$"
-_MONTH_ALT = "|".join(sorted({m for m in MONTHS} | {m[:3] for m in MONTHS} | {"sept"}, key=len, reverse=True))
+MONTH_BEFORE_DAY_RE = NUMERIC_RE.replace(r"[/-](\d{1,2})[/-]", r"[/-](1[3-9]|[2-9]\d)[/-]")
+MONTH_WORDS = "|".join(sorted({m for m in MONTHS} | {m[:3] for m in MONTHS} | {"sept"}, key=len, reverse=True))
 _TIME_TAIL = r"(?:\s+at\s+(\d{1,2}):(\d{2})(?:\s*(am|pm))?)?"
 _MONTH_NAMES = "|".join(MONTHS)
 MONTH_FIRST_RE = rf"^(?:\S+\s+)*?({_MONTH_NAMES})\s+(\d{{1,2}}),\s+(\d{{4}}){_TIME_TAIL}$"
 DAY_FIRST_RE = rf"^(?:\S+\s+)*?(\d{{1,2}})\s+({_MONTH_NAMES})\s+(\d{{4}}){_TIME_TAIL}$"
 
 
-def _month_number(name: Column) -> Column:
-    expr = None
-    for i, m in enumerate(MONTHS, start=1):
-        cond = name.startswith(m[:3])
-        expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
-    return expr
-
-
-def _grp(s: Column, pattern: str, idx: int) -> Column:
-    return F.nullif(F.regexp_extract(s, pattern, idx), F.lit(""))
-
-
-def _int(c: Column) -> Column:
-    return c.try_cast("int")
+# Each accepted form and the order in which its groups give year, month, day, hour, minute, second and am or pm.
+_MARK = "\u0001"
+_FORMS = [
+    (ISO_RE, "$1,$2,$3,$4,$5,$6,"),
+    (MONTH_BEFORE_DAY_RE, "$3,$1,$2,$4,$5,$6,"),
+    (NUMERIC_RE, "$3,$2,$1,$4,$5,$6,"),
+    (MONTH_FIRST_RE, "$3,$1,$2,$4,$5,,$6"),
+    (DAY_FIRST_RE, "$3,$2,$1,$4,$5,,$6"),
+]
 
 
-def _make(y: Column, mo: Column, d: Column, h: Column, mi: Column, sec: Column) -> Column:
-    ok_sec = sec.isNull() | (_int(sec) < 60)
-    return F.when(
-        ok_sec,
-        F.try_make_timestamp_ntz(
-            _int(y), _int(mo), _int(d), F.coalesce(_int(h), F.lit(0)), F.coalesce(_int(mi), F.lit(0)), F.lit(0)
-        ),
-    )
+def month_number(name: Column) -> Column:
+    """1 to 12 for a month's number or English name, of which the first three letters count."""
+    place = F.instr(F.lit("".join(m[:3] for m in MONTHS)), F.left(name, F.lit(3)))
+    return F.coalesce(name.try_cast("int"), ((place + 2) / 3).cast("int"))
 
 
 def clean_text(raw: Column) -> Column:
@@ -72,62 +64,39 @@ def clean_text(raw: Column) -> Column:
     return F.lower(strip_ws(raw.cast("string")))
 
 
-def parse_datetime(raw: Column) -> Column:
-    """Parse free text into a timestamp_ntz (minute precision), NULL when no date can be read."""
-    return parse_clean(clean_text(raw))
-
+def date_parts(s: Column) -> Column:
+    """Parts of a cleaned text as an array, NULL when it has none of the accepted forms.
 
-def parse_clean(s: Column) -> Column:
-    """``parse_datetime`` on text already passed through ``clean_text``."""
+    Each form is one anchored replacement, which leaves other texts as they are. A mark tells what was replaced.
+    """
+    found = s
+    for pattern, order in _FORMS:
+        found = F.regexp_replace(found, pattern, f"{_MARK},{order}")
+    return F.when(found.startswith(_MARK) & ~s.startswith(_MARK), F.split(found, ","))
 
-    iso = _make(
-        _grp(s, ISO_RE, 1), _grp(s, ISO_RE, 2), _grp(s, ISO_RE, 3),
-        _grp(s, ISO_RE, 4), _grp(s, ISO_RE, 5), _grp(s, ISO_RE, 6),
-    )
 
-    a, b = _int(_grp(s, NUMERIC_RE, 1)), _int(_grp(s, NUMERIC_RE, 2))
-    y_raw = _grp(s, NUMERIC_RE, 3)
-    year = F.when(F.length(y_raw) == 2, _int(y_raw) + 2000).otherwise(_int(y_raw))
-    month_first = b > 12
-    numeric = _make(
-        year,
-        F.when(month_first, a).otherwise(b),
-        F.when(month_first, b).otherwise(a),
-        _grp(s, NUMERIC_RE, 4), _grp(s, NUMERIC_RE, 5), _grp(s, NUMERIC_RE, 6),
-    )
+def parts_to_timestamp(p: Column) -> Column:
+    """The timestamp_ntz of ``date_parts``, NULL when there is no such date or time. Seconds are dropped."""
+    number = lambda i: F.get(p, F.lit(i)).try_cast("int")
+    absent = lambda i: F.get(p, F.lit(i)) == ""
+    year = number(1) + F.when(F.length(F.get(p, F.lit(1))) == 2, 2000).otherwise(0)
+    afternoon = F.when(F.get(p, F.lit(7)) == "pm", 12).otherwise(0)
+    hour = F.when(absent(4), 0).when(absent(7), number(4)).when(number(4).between(1, 12), number(4) % 12 + afternoon)
+    minute = F.when(absent(5), 0).otherwise(number(5))
+    second = F.when(absent(6) | (number(6) < 60), 0)
+    return F.try_make_timestamp_ntz(year, month_number(F.get(p, F.lit(2))), number(3), hour, minute, second)
 
-    def named(pattern: str, month_idx: int, day_idx: int) -> Column:
-        h = _int(_grp(s, pattern, 4))
-        ampm = _grp(s, pattern, 6)
-        hour = (
-            F.when(ampm.isNull(), h)
-            .when((h < 1) | (h > 12), F.lit(None))
-            .when(ampm == "am", h % 12)
-            .otherwise(h % 12 + 12)
-        )
-        hour = F.when(_grp(s, pattern, 4).isNull(), F.lit(None)).otherwise(hour)
-        valid_hour = _grp(s, pattern, 4).isNull() | hour.isNotNull()
-        return F.when(
-            valid_hour,
-            _make(
-                _grp(s, pattern, 3), _month_number(_grp(s, pattern, month_idx)), _grp(s, pattern, day_idx),
-                hour.cast("string"), _grp(s, pattern, 5), F.lit(None),
-            ),
-        )
 
-    return (
-        F.when(F.regexp_like(s, F.lit(ISO_RE)), iso)
-        .when(F.regexp_like(s, F.lit(NUMERIC_RE)), numeric)
-        .when(F.regexp_like(s, F.lit(MONTH_FIRST_RE)), named(MONTH_FIRST_RE, 1, 2))
-        .when(F.regexp_like(s, F.lit(DAY_FIRST_RE)), named(DAY_FIRST_RE, 2, 1))
-    )
+def parse_datetime(raw: Column) -> Column:
+    """Parse free text into a timestamp_ntz (minute precision), NULL when no date can be read."""
+    return F.get(F.transform(F.array(date_parts(clean_text(raw))), parts_to_timestamp), F.lit(0))
 
 
 def with_normalized_datetimes(df: DataFrame, columns, keep_parsed: dict[str, str] | None = None) -> DataFrame:
     """Normalise the listed date columns that exist, in place.
 
-    The cleaned text is staged as its own column first, so the parser reads a
-    column reference instead of repeating the cleaning expression.
+    The parts of each date are staged as a column of their own, so that every text
+    is matched once.
     ``keep_parsed`` maps a column to a name under which its timestamp is kept.
     """
     present = [c for c in columns if c in df.columns]
@@ -135,10 +104,11 @@ def with_normalized_datetimes(df: DataFrame, columns, keep_parsed: dict[str, str
         return df
     keep_parsed = keep_parsed or {}
     staged = df.withColumns({f"__clean_{c}": clean_text(F.col(c)) for c in present})
-    parsed = staged.withColumns({f"__ts_{c}": parse_clean(F.col(f"__clean_{c}")) for c in present})
+    staged = staged.withColumns({f"__parts_{c}": date_parts(F.col(f"__clean_{c}")) for c in present})
+    parsed = staged.withColumns({f"__ts_{c}": parts_to_timestamp(F.col(f"__parts_{c}")) for c in present})
     out = parsed.withColumns({c: F.date_format(F.col(f"__ts_{c}"), OUTPUT_PATTERN) for c in present})
     out = out.withColumnsRenamed({f"__ts_{c}": name for c, name in keep_parsed.items() if c in present})
-    return out.drop(*[f"__clean_{c}" for c in present], *[f"__ts_{c}" for c in present if c not in keep_parsed])
+    return out.drop(*[f"__{k}_{c}" for c in present for k in ("clean", "parts")], *[f"__ts_{c}" for c in present if c not in keep_parsed])
 
 
 def normalize_datetime(raw: Column) -> Column:

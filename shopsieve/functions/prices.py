@@ -42,36 +42,27 @@ class PriceParts:
 
 
 def _strip_zeros(s: Column) -> Column:
-    stripped = F.regexp_replace(F.regexp_replace(s, r"0+$", ""), r"\.$", "")
-    return F.when(s.contains("."), stripped).otherwise(s)
+    return F.regexp_replace(s, r"(?:\.0*|(\.\d*?[1-9])0+)$", "$1")
+
+
+def _rounded(amount: Column, scale: int) -> Column:
+    return F.round(amount, scale).cast(f"decimal(38,{scale})").cast("string")
 
 
 def format_fixed(amount: Column) -> Column:
     """Render to 6 decimals, half up, and drop trailing zeros and the point ('0' for zero)."""
-    return _strip_zeros(F.round(amount, 6).cast("decimal(38,6)").cast("string"))
+    return _strip_zeros(_rounded(amount, 6))
 
 
 def format_significant(amount: Column) -> Column:
-    """Render to 10 significant digits, half up; below 1e-4 (non-zero) and from 1e10 use the fixed form."""
-    small = (amount != 0) & (amount < F.lit("0.0001").cast(_AMOUNT_TYPE))
-    big = amount >= F.lit("1e10").cast(_AMOUNT_TYPE)
-    return (
-        F.when(amount.isNull(), F.lit(None).cast("string"))
-        .when(amount == 0, F.lit("0"))
-        .when(small | big, format_fixed(amount))
-        .otherwise(_significant_core(amount))
-    )
-
+    """Render to 10 significant digits, half up; below 1e-4 and from 1e10 use the fixed form ('0' for zero).
 
-def _significant_core(amount: Column) -> Column:
-    # A value in [10^(k-1), 10^k) keeps 10-k decimals; round() needs a literal scale, hence one branch per k.
-    expr = None
+    A value in [10^(k-1), 10^k) keeps 10-k decimals; round() needs a literal scale, hence one branch per k.
+    """
+    rendered = F.when(amount < F.lit("0.0001").cast(_AMOUNT_TYPE), _rounded(amount, 6))
     for k in range(-3, 11):
-        scale = 10 - k
-        cond = amount < F.lit(f"1e{k}").cast(_AMOUNT_TYPE)
-        rendered = _strip_zeros(F.round(amount, scale).cast(f"decimal(38,{scale})").cast("string"))
-        expr = F.when(cond, rendered) if expr is None else expr.when(cond, rendered)
-    return expr
+        rendered = rendered.when(amount < F.lit(f"1e{k}").cast(_AMOUNT_TYPE), _rounded(amount, 10 - k))
+    return _strip_zeros(rendered.otherwise(_rounded(amount, 6)))
 
 
 def parse_price(raw: Column, usd_rate: str = DEFAULT_USD_RATE) -> PriceParts:

@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """One row per ``key``: the row with the greatest ``order`` tuple."""
-    cols = [c for c in df.columns if c != key]
-    best = df.groupBy(key).agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("w"))
-    return best.select(key, "w.*")
+def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per ``key`` (a column or several): the row with the greatest ``order`` tuple."""
+    keys = [key] if isinstance(key, str) else list(key)
+    cols = [c for c in df.columns if c not in keys]
+    best = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("w"))
+    return best.select(*keys, "w.*")
 
 
 def newest_version(spark: SparkSession, table_path: str) -> int:
@@ -53,7 +54,7 @@ def read_current(spark: SparkSession, table_path: str) -> DataFrame | None:
     return spark.read.parquet(f"{table_path}/v={version}") if version else None
 
 
-def upsert(spark: SparkSession, table_path: str, updates: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def upsert(spark: SparkSession, table_path: str, updates: DataFrame, key: str | Sequence[str], order: Sequence[str]) -> DataFrame:
     """Merge ``updates`` into the table at ``table_path`` and return the version this made."""
     while True:
         version = newest_version(spark, table_path)

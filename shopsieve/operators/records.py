@@ -63,11 +63,21 @@ def typed_products(files: DataFrame) -> DataFrame:
     )
 
 
-def typed_records(files: DataFrame, fields: dict[str, str]) -> DataFrame:
-    """One typed record per array element: ``fields`` maps key to 'long' or 'string'."""
-    df = files.select(F.col("path").alias("source_path"), F.posexplode(elements(F.col("doc"))).alias("record_pos", "e"))
+def json_any(v: Column) -> Column:
+    """A JSON string as given, any other value as JSON text, NULL for a JSON null."""
+    k = kind(v)
+    return F.when(k == "string", F.try_variant_get(v, "$", "string")).when(k != "null", F.to_json(v))
+
+
+def typed_records(files: DataFrame, fields: dict[str, str], keep_empty: bool = False) -> DataFrame:
+    """One typed record per array element: ``fields`` maps key to 'long', 'string' or 'any'.
+
+    With ``keep_empty`` a file without elements gives one row whose ``record_pos`` is NULL.
+    """
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    df = files.select(F.col("path").alias("source_path"), explode(elements(F.col("doc"))).alias("record_pos", "e"))
     is_obj = kind(F.col("e")) == "object"
-    conv = {"long": json_long, "string": json_text}
+    conv = {"long": json_long, "string": json_text, "any": json_any}
     return df.select(
         "source_path",
         F.col("record_pos").cast("int"),
@@ -79,3 +89,5 @@ LOCATION_FIELDS = {"id": "long", "name": "string", "country": "string", "country
                    "created_at": "string", "updated_at": "string"}
 COLLECTION_FIELDS = {"id": "long", "title": "string", "handle": "string", "published_scope": "string",
                      "updated_at": "string", "published_at": "string"}
+CUSTOMER_FIELDS = {"id": "long", "email": "string", "first_name": "string", "last_name": "string", "created_at": "string"}
+ORDER_FIELDS = {"id": "long", "email": "string", "created_at": "string", "total_price": "any", "currency": "any"}

@@ -19,6 +19,7 @@ from shopsieve.functions.datetimes import with_normalized_datetimes
 from shopsieve.functions.emails import normalize_email
 from shopsieve.functions.flags import normalize_flag
 from shopsieve.functions.prices import with_price
+from shopsieve.functions.text import strip_ws
 from shopsieve.operators.reshape import explode_variants, flatten_products, require_columns
 from shopsieve.operators.rules import first_failure_reason, rank_within_file
 
@@ -55,7 +56,7 @@ def _label_products(records: DataFrame, keep_empty: bool = False) -> DataFrame:
         ("Missing id", F.col("id").isNull()),
         ("Missing title", F.col("title").isNull()),
         ("Missing variant id", F.col("variant_id").isNull()),
-        ("Invalid price", F.col("p_fixed").isNull()),
+        ("Invalid price", F.col("p_amount").isNull()),
         ("Duplicate product id", F.col("row_num") > 1),
     ])
     return df.withColumn("reason", reason).withColumnRenamed("p_fixed", "price").drop(
@@ -105,13 +106,42 @@ def label_flat(df: DataFrame, key: str = "product_id") -> DataFrame:
     })
     reason = first_failure_reason([
         (f"Missing {key}", F.col(key).isNull()),
-        ("Invalid price", F.col("price").isNull()),
+        ("Invalid price", F.col("p_amount").isNull()),
         ("Invalid email", F.col("email").isNull()),
         ("Invalid datetime", F.col("created_at").isNull()),
     ])
     return df.withColumn("reason", reason).drop("p_amount", "p_significant")
 
 
+def _label_customers(records: DataFrame) -> DataFrame:
+    """Clean e-mail and date of customer records and label each row; a bad date rejects nothing."""
+    df = records.withColumnRenamed("email", "raw_email").withColumn("email", normalize_email(F.col("raw_email")))
+    df = with_normalized_datetimes(df, ["created_at"]).withColumn("row_num", rank_within_file("id", [F.col("record_pos")]))
+    return df.withColumn("reason", first_failure_reason([
+        ("Missing id", F.col("id").isNull()),
+        ("Invalid email", F.col("email").isNull()),
+        ("Duplicate customer id", F.col("row_num") > 1),
+    ]))
+
+
+def _label_orders(records: DataFrame) -> DataFrame:
+    """Clean total, e-mail and date of order records and label each row.
+
+    A total is in dollars when its text or its currency says so; a mark put before the text makes the price parser
+    convert it once. Currencies other than USD and INR are invalid.
+    """
+    text, currency = strip_ws(F.col("total_price")), F.col("currency")
+    priced = F.when(currency == "USD", F.concat(F.lit("usd "), text)).when(currency.isNull() | (currency == "INR"), text)
+    df = with_price(records.withColumn("priced", priced), "priced", "p", outputs=("amount", "fixed")).drop("priced")
+    df = df.withColumnsRenamed({"p_fixed": "total_inr", "email": "raw_email"}).withColumn("email", normalize_email(F.col("raw_email")))
+    df = with_normalized_datetimes(df, ["created_at"]).withColumn("row_num", rank_within_file("id", [F.col("record_pos")]))
+    return df.withColumn("reason", first_failure_reason([
+        ("Missing id", F.col("id").isNull()),
+        ("Invalid price", F.col("p_amount").isNull()),
+        ("Duplicate order id", F.col("row_num") > 1),
+    ])).drop("p_amount")
+
+
 PRODUCTS = EntitySpec(
     entity="products",
     log_entity="product",
@@ -150,6 +180,22 @@ FLAT = EntitySpec(
 )
 FLATTENED = replace(
     FLAT, entity="flattened_products", log_entity="flattened_products", labeller=lambda df: label_flat(flatten_products(df)))
+CUSTOMERS = EntitySpec(
+    entity="customers",
+    log_entity="customer",
+    reasons=("Missing id", "Invalid email", "Duplicate customer id"),
+    reject_columns=(("source_path", "source_path"), ("id", "id"), ("email", "raw_email")),
+    labeller=_label_customers,
+    valid_drop=("record_pos", "raw_email", "row_num", "reason"),
+)
+ORDERS = EntitySpec(
+    entity="orders",
+    log_entity="order",
+    reasons=("Missing id", "Invalid price", "Duplicate order id"),
+    reject_columns=tuple((c, c) for c in ("source_path", "id", "total_price", "currency")),
+    labeller=_label_orders,
+    valid_drop=("record_pos", "raw_email", "total_price", "currency", "row_num", "reason"),
+)
 SPECS = {s.entity: s for s in (PRODUCTS, LOCATIONS, COLLECTIONS, FLAT)}
 
 

@@ -112,8 +112,12 @@ def follow_page_links(spark: SparkSession, root: str) -> DataFrame:
 def extracted_records(pages: DataFrame, checkpoint: bool = True) -> DataFrame:
     """Records of every complete chain: (run..., page_number, record_index, record as variant)."""
     reached, outcome = walk_chains(pages, checkpoint)
-    good = outcome.filter(F.col("outcome") == "complete").select(*RUN)
-    rows = envelope(with_bodies(reached.join(good, RUN, "left_semi"), pages))
+    return records_of(pages, reached, outcome.filter(F.col("outcome") == "complete"))
+
+
+def records_of(pages: DataFrame, reached: DataFrame, runs: DataFrame) -> DataFrame:
+    """Records of the reached pages of the given runs."""
+    rows = envelope(with_bodies(reached.join(runs, RUN, "left_semi"), pages))
     return rows.select(*RUN, "page_number", F.posexplode("records").alias("record_index", "record"))
 
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from shopsieve.config import RunContext, work_dir
 from shopsieve.functions.text import file_entity, last_segment, path_segment, snapshot_time
 from shopsieve.operators import gate as G
-from shopsieve.operators.jsonschema import entity_predicate
-from shopsieve.operators.records import COLLECTION_FIELDS, LOCATION_FIELDS, typed_products, typed_records
+from shopsieve.operators.jsonschema import entity_predicate, kind
+from shopsieve.operators.records import (
+    COLLECTION_FIELDS, CUSTOMER_FIELDS, LOCATION_FIELDS, ORDER_FIELDS, json_long, typed_products, typed_records)
 from shopsieve.plans import cleanse as C
 from shopsieve.plans.outputs import run_path, write_cleanse, write_json
 from shopsieve.sources.files import write_bodies
@@ -148,6 +149,47 @@ def parse_landed_products(spark: SparkSession, root: str) -> DataFrame:
     return typed_products(df)
 
 
+def _cleanse_landed(spark: SparkSession, root: str, spec: C.EntitySpec, fields: dict[str, str], run: RunContext | None,
+                    out_root: str | None) -> DataFrame:
+    """Cleanse the records of an entity's landed files of every zone; each body is parsed once."""
+    run, out = run or RunContext(), out_root or work_dir(spark, "runs")
+    name = last_segment(F.col("path"))
+    files = _files(spark, root).filter(name.startswith(spec.entity) & name.endswith(".json") & F.col("body").isNotNull())
+    files = G.with_file_info(files).filter(G.is_array(F.col("info")))
+    path = run_path(out, "records", spec.entity, run)
+    typed_records(files, fields, keep_empty=True).write.mode("overwrite").parquet(path)
+    records = spark.read.parquet(path)
+    return write_cleanse(spec.labeller(records.filter("record_pos IS NOT NULL")), spec, records, run, out)[0]
+
+
+def cleanse_customers(spark: SparkSession, root: str, run: RunContext | None = None, out_root: str | None = None) -> DataFrame:
+    """Labelled customer records of all landed customer files."""
+    return _cleanse_landed(spark, root, C.CUSTOMERS, CUSTOMER_FIELDS, run, out_root).select(
+        "source_path", "record_pos", "id", "email", "first_name", "last_name", "created_at", "reason")
+
+
+def cleanse_orders(spark: SparkSession, root: str, run: RunContext | None = None, out_root: str | None = None) -> DataFrame:
+    """Labelled order records of all landed order files, totals in rupees."""
+    return _cleanse_landed(spark, root, C.ORDERS, ORDER_FIELDS, run, out_root).select(
+        "source_path", "record_pos", "id", "email", "created_at", "total_inr", "reason")
+
+
+def orders_of_unknown_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products that landed orders refer to but no product record carries, with the orders and files concerned."""
+    def field(v: Column, key: str, read) -> Column:
+        return F.when(kind(v) == "object", read(F.try_variant_get(v, f"$['{key}']", "variant")))
+
+    orders = _array_files(spark, root).filter("entity = 'orders'").select("path", F.explode(G.elements(F.col("doc"))).alias("e"))
+    lines = F.when(kind(F.col("e")) == "object", F.try_variant_get(F.col("e"), "$['line_items']", "array<variant>"))
+    found = orders.select("path", field(F.col("e"), "id", json_long).alias("order_id"), F.explode(lines).alias("line"))
+    found = found.select("path", "order_id", field(F.col("line"), "product_id", json_long).alias("product_id"))
+    known = read_table(spark, root, "product_records").select("id").union(
+        read_table(spark, root, "flat_records").select("product_id")).distinct()
+    found = found.filter("product_id IS NOT NULL").distinct().join(known, F.col("product_id") == F.col("id"), "left_anti")
+    return found.groupBy("product_id").agg(
+        F.count_distinct("order_id").alias("orders"), F.count_distinct("path").alias("files"))
+
+
 def schema_drift_keys(spark: SparkSession, root: str) -> DataFrame:
     schemas = _schemas(spark, root)
     df = _array_files(spark, root).filter(F.col("entity").isin(list(schemas)))
