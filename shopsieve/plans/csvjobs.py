@@ -21,14 +21,29 @@ def csv_null_tokens(spark: SparkSession, root: str) -> DataFrame:
     return null_token_counts(read_table(spark, root, "audit_rows"))
 
 
-def audit_backfill(spark: SparkSession, root: str, run: RunContext | None = None, user: str = "system") -> DataFrame:
-    rows = apply_null_tokens(read_table(spark, root, "audit_rows"))
-    return audit.audit_backfill(rows, run or RunContext(), user).select(*AUDIT_ORDER)
+def _exported(rows: DataFrame, name: str, run: RunContext, out_dir: str | None) -> DataFrame:
+    """Write the rows as one CSV file and return them."""
+    write_csv_text(rows, out_dir or work_dir(rows.sparkSession, "exports", run.run_id, name))
+    return rows
+
 
+def _backfilled(spark: SparkSession, root: str, run: RunContext, user: str) -> DataFrame:
+    return audit.audit_backfill(apply_null_tokens(read_table(spark, root, "audit_rows")), run, user).select(*AUDIT_ORDER)
 
-def audit_force(spark: SparkSession, root: str, run: RunContext | None = None, user: str = "system") -> DataFrame:
+
+def audit_backfill(spark: SparkSession, root: str, run: RunContext | None = None, user: str = "system",
+                   out_dir: str | None = None) -> DataFrame:
+    """Rows with missing audit values filled in, also written as a CSV file."""
+    run = run or RunContext()
+    return _exported(_backfilled(spark, root, run, user), "audit_backfill", run, out_dir)
+
+
+def audit_force(spark: SparkSession, root: str, run: RunContext | None = None, user: str = "system",
+                out_dir: str | None = None) -> DataFrame:
+    """Rows with all audit values replaced, also written as a CSV file."""
+    run = run or RunContext()
     rows = apply_null_tokens(read_table(spark, root, "audit_rows"))
-    return audit.audit_force(rows, run or RunContext(), user).select(*AUDIT_ORDER)
+    return _exported(audit.audit_force(rows, run, user).select(*AUDIT_ORDER), "audit_force", run, out_dir)
 
 
 def column_uniqueness(spark: SparkSession, root: str) -> DataFrame:
@@ -45,7 +60,7 @@ def export_audit_csv(spark: SparkSession, root: str, out_dir: str | None = None,
     """Write the backfilled rows as one CSV file and return its data lines as written."""
     run = run or RunContext()
     out_dir = out_dir or work_dir(spark, "exports", run.run_id, "audit_csv")
-    write_csv_text(audit_backfill(spark, root, run), out_dir)
+    write_csv_text(_backfilled(spark, root, run, "system"), out_dir)
     return read_csv_lines(spark, out_dir)
 
 

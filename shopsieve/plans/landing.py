@@ -127,12 +127,30 @@ def ingest_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def gate_incoming_files(spark: SparkSession, root: str) -> DataFrame:
-    return G.judge_incoming(_files(spark, root), _schemas(spark, root)).select(*GATE_COLUMNS)
+def _route(spark: SparkSession, root: str, verdicts: DataFrame, name: str, out: str, run: RunContext) -> DataFrame:
+    """Store verdicts (path, dest_path, ...) as a manifest and copy bodies unchanged to their destinations.
 
+    Returns the stored verdicts. They hold no bodies, so these are read again only for the copies.
+    """
+    path = run_path(out, "manifests", name, run)
+    verdicts.write.mode("overwrite").parquet(path)
+    stored = spark.read.schema(verdicts.schema).parquet(path)
+    moved = stored.filter("dest_path IS NOT NULL AND dest_path != path").select("path", "dest_path")
+    bodies = _files(spark, root).select("path", "body").join(moved, "path")
+    write_json(write_bodies(bodies, f"{out}/zones"), run_path(out, "manifests", f"{name}_copies", run))
+    return stored
+
+
+def gate_incoming_files(spark: SparkSession, root: str, out_root: str | None = None, run: RunContext | None = None) -> DataFrame:
+    """Verdict on every incoming file; bodies are copied to the zones they belong to."""
+    verdicts = G.judge_incoming(_files(spark, root), _schemas(spark, root)).select(*GATE_COLUMNS)
+    return _route(spark, root, verdicts, "gate", out_root or work_dir(spark, "runs"), run or RunContext())
 
-def triage_failed_files(spark: SparkSession, root: str) -> DataFrame:
-    return G.triage_failed(_files(spark, root)).select("path", "entity", "outcome", "dest_path", "cleansable")
+
+def triage_failed_files(spark: SparkSession, root: str, out_root: str | None = None, run: RunContext | None = None) -> DataFrame:
+    """Second verdict on every failed file; malformed ones are copied to failed-again."""
+    verdicts = G.triage_failed(_files(spark, root)).select("path", "entity", "outcome", "dest_path", "cleansable")
+    return _route(spark, root, verdicts, "triage", out_root or work_dir(spark, "runs"), run or RunContext())
 
 
 def gate_flattened_products(spark: SparkSession, root: str) -> DataFrame:
@@ -291,12 +309,7 @@ def gate_and_cleanse(spark: SparkSession, root: str, out_root: str | None = None
     number of files for each stage and outcome.
     """
     run, out = run or RunContext(), out_root or work_dir(spark, "runs")
-    files = _files(spark, root)
-    path = run_path(out, "manifests", "gate", run)
-    G.judge_incoming(files, _schemas(spark, root)).select(*GATE_COLUMNS).write.mode("overwrite").parquet(path)
-    verdicts = spark.read.parquet(path)
-    bodies = files.select("path", "body").join(verdicts.select("path", "dest_path"), "path")
-    write_json(write_bodies(bodies, f"{out}/zones"), run_path(out, "manifests", "copies", run))
+    verdicts = gate_incoming_files(spark, root, out, run)
     recovered = _recover(spark, root, verdicts.filter("zone = 'failed'"), out, run)
     stages = verdicts.select(F.lit("gate").alias("stage"), F.col("zone").alias("outcome")).union(
         recovered.select(F.lit("recovery"), "outcome"))

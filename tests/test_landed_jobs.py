@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 from shopsieve.config import RunContext
-from shopsieve.plans import history, jsonlines, landing, mirror
+from shopsieve.plans import csvjobs, history, jsonlines, landing, mirror
 from shopsieve.plans.outputs import count_written, run_path
 from shopsieve.sources.tables import SCHEMAS
 
@@ -97,3 +97,20 @@ def test_torn_lines_change_no_other(spark, scratch):
     assert all(r.product_id is None and r.source_path.endswith("a.jsonl") for r in got[1:])
     torn = spark.read.json(run_path(f"{scratch}/out", "torn_lines", "flat_records", run)).collect()
     assert sorted(r.line for r in torn) == sorted(x for x, r in zip(lines, got, strict=True) if r.malformed)
+
+
+def test_judged_files_are_copied_and_audited_rows_written(spark, scratch):
+    _land(spark, scratch, {
+        "incoming/locations_2026-09-01T00-00-01.json": [{"id": 1}], "incoming/locations_2026-09-01T00-00-02.json": "[ 1",
+        "failed/locations_2026-09-01T00-00-03.json": "{", "failed/locations_2026-09-01T00-00-04.json": []})
+    _save(spark, scratch, "entity_schemas", [("locations", '{"type": "object"}', 1)])
+    _save(spark, scratch, "audit_rows", [("a,1", "NULL", None, "me", "5")])
+    assert landing.gate_incoming_files(spark, scratch, f"{scratch}/out").count() == 2
+    assert landing.triage_failed_files(spark, scratch, f"{scratch}/out").count() == 2
+    copies = {str(f.relative_to(f"{scratch}/out/zones/shops/s")): f.read_text() for f in Path(f"{scratch}/out/zones").rglob("*.json")}
+    assert copies == {"processed/locations_2026-09-01T00-00-01.json": '[{"id": 1}]', "failed/locations_2026-09-01T00-00-02.json": "[ 1",
+                      "failed-again/locations_2026-09-01T00-00-03.json": "{"}
+    for job in (csvjobs.audit_backfill, csvjobs.audit_force):
+        rows = job(spark, scratch, out_dir=f"{scratch}/{job.__name__}").collect()
+        written = spark.read.option("header", True).csv(f"{scratch}/{job.__name__}").collect()
+        assert [tuple(r) for r in written] == [tuple(r) for r in rows] and written[0].record_ref == "a,1"
