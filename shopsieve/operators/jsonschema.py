@@ -24,17 +24,20 @@ KEYWORDS = {"type", "required", "properties", "additionalProperties", "items", "
             "minLength", "maxLength", "minItems", "maxItems", "minimum", "maximum", "exclusiveMinimum",
             "exclusiveMaximum"}
 
-_INT_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
+# JSON kind of each variant type.
+_KINDS = {
+    "OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null",
+    "TINYINT": "int", "SMALLINT": "int", "INT": "int", "BIGINT": "int", "DECIMAL": "decimal", "DOUBLE": "double", "FLOAT": "double",
+}
 
 
 def kind(v: Column) -> Column:
-    """Coarse JSON kind of a variant: object, array, string, boolean, null, int, decimal, double."""
-    s = F.regexp_extract(F.schema_of_variant(v), r"^[A-Z]+", 0)
-    return (
-        F.when(s == "OBJECT", "object").when(s == "ARRAY", "array").when(s == "STRING", "string")
-        .when(s == "BOOLEAN", "boolean").when(s == "VOID", "null").when(s.isin(_INT_KINDS), "int")
-        .when(s == "DECIMAL", "decimal").when(s.isin("DOUBLE", "FLOAT"), "double")
-    )
+    """Coarse JSON kind of a variant: object, array, string, boolean, null, int, decimal, double.
+
+    The kind is looked up in a constant map, so that the type of each value is worked out once.
+    """
+    names = F.create_map(*[F.lit(x) for pair in _KINDS.items() for x in pair])
+    return F.try_element_at(names, F.regexp_extract(F.schema_of_variant(v), r"^[A-Z]+", 0))
 
 
 def child(v: Column, key: str) -> Column:
