@@ -26,7 +26,8 @@ from shopsieve.llm.textscan import slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-_NONE = np.int64(1 << 40)
+_NONE = np.int64(1 << 30)
+_PLACE_BITS = 32
 
 
 class ByteBpe:
@@ -58,18 +59,18 @@ class ByteBpe:
         row = np.arange(n)
         position = np.arange(width)
         nxt, prv = np.tile(position + 1, (n, 1)), np.tile(position - 1, (n, 1))
-        tree = np.full((n, 2 * width), _NONE << 20)
+        tree = np.full((n, 2 * width), _NONE << _PLACE_BITS)
         right = np.concatenate([ids[:, 1:], np.full((n, 1), -1)], axis=1)
-        tree[:, width:] = self._pair_ranks(ids, right) << 20 | position
+        tree[:, width:] = self._pair_ranks(ids, right) << _PLACE_BITS | position
         for k in range(width - 1, 0, -1):
             np.minimum(tree[:, 2 * k], tree[:, 2 * k + 1], out=tree[:, k])
         tree, flat, nxt, prv = tree.ravel(), ids.ravel(), nxt.ravel(), prv.ravel()
-        while len(row := row[tree[row * 2 * width + 1] < _NONE << 20]):
+        while len(row := row[tree[row * 2 * width + 1] < _NONE << _PLACE_BITS]):
             line, root = row * width, row * 2 * width
             best = tree[root + 1]
-            at = best & ((1 << 20) - 1)
+            at = best & ((1 << _PLACE_BITS) - 1)
             gone = nxt[line + at]
-            merged = best >> 20
+            merged = best >> _PLACE_BITS
             flat[line + at], flat[line + gone] = merged, -1
             after, before = nxt[line + gone], prv[line + at]
             nxt[line + at] = after
@@ -77,11 +78,11 @@ class ByteBpe:
             following = np.full(len(row), -1)
             following[inside] = flat[line[inside] + after[inside]]
             prv[line[inside] + after[inside]] = at[inside]
-            self._update(tree, root, gone + width, _NONE << 20, width)
-            self._update(tree, root, at + width, self._pair_ranks(merged, following) << 20 | at, width)
+            self._update(tree, root, gone + width, _NONE << _PLACE_BITS, width)
+            self._update(tree, root, at + width, self._pair_ranks(merged, following) << _PLACE_BITS | at, width)
             inside = np.flatnonzero(before >= 0)
             before = before[inside]
-            pair = self._pair_ranks(flat[line[inside] + before], merged[inside]) << 20 | before
+            pair = self._pair_ranks(flat[line[inside] + before], merged[inside]) << _PLACE_BITS | before
             self._update(tree, root[inside], before + width, pair, width)
         return ids
 
