@@ -106,6 +106,46 @@ def _read_array(parser, text, at):
         at = _SPACE.match(text, at + 1).end()
 
 
+def _read_envelope(parser, text, at):
+    """Texts of the elements of the array under an object's first key (None without one), and the object's end."""
+    first = found = None
+    at = _SPACE.match(text, at + 1).end()
+    if text[at:at + 1] == "}":
+        return None, at + 1
+    while True:
+        if text[at:at + 1] != '"':
+            raise ValueError("key is not a string")
+        key, at = parser.decoder.raw_decode(text, at)
+        at = _SPACE.match(text, at).end()
+        if text[at:at + 1] != ":":
+            raise ValueError("key without a value")
+        at = _SPACE.match(text, at + 1).end()
+        first = key if first is None else first
+        if key == first and text[at:at + 1] == "[":
+            found, at = _read_array(parser, text, at)
+        else:
+            _, at, _ = parser.read(text, at)
+            found = None if key == first else found
+        at = _SPACE.match(text, at).end()
+        if text[at:at + 1] == "}":
+            return found, at + 1
+        if text[at:at + 1] != ",":
+            raise ValueError("object goes on without a comma")
+        at = _SPACE.match(text, at + 1).end()
+
+
+def open_envelope(text):
+    """Whether a body is a well-formed JSON object, and the texts of the records under its first key."""
+    start = 0 if text is None else _SPACE.match(text).end()
+    if text is None or text[start:start + 1] != "{":
+        return (False, None)
+    try:
+        found, end = _read_envelope(_Parser(), text, start)
+    except (ValueError, RecursionError):
+        return (False, None)
+    return (True, found) if _SPACE.match(text, end).end() == len(text) else (False, None)
+
+
 def inspect_body(text):
     """(wellformed, kind, array size, canonical text if it differs, texts of array elements) for one body."""
     if text is None:
@@ -138,6 +178,26 @@ def inspect_json(bodies: pd.Series) -> pd.DataFrame:
     return out
 
 
+@F.pandas_udf(T.StructType([T.StructField("is_object", T.BooleanType()), T.StructField("records", T.ArrayType(T.StringType()))]))
+def open_envelopes(bodies: pd.Series) -> pd.DataFrame:
+    """Vectorised ``open_envelope`` over a batch of bodies."""
+    return pd.DataFrame([open_envelope(b) for b in bodies], columns=["is_object", "records"])
+
+
+@F.pandas_udf(T.LongType())
+def written_ids(records: pd.Series) -> pd.Series:
+    """The id of each record whose text no variant can hold: an integer of 64 bits, else NULL."""
+    def read(text):
+        try:
+            record = json.loads(text, parse_int=lambda n: int(n) if len(n) <= 20 else None)
+        except (TypeError, ValueError, RecursionError):
+            return None
+        found = record.get("id") if isinstance(record, dict) else None
+        return found if type(found) is int and -(1 << 63) <= found < 1 << 63 else None
+
+    return pd.Series([read(t) for t in records], dtype="Int64")
+
+
 @F.pandas_udf(T.ArrayType(T.StringType()))
 def written_prices(products: pd.Series) -> pd.Series:
     """Price of each variant of a product record, numbers as the text that was written (12.50 stays 12.50)."""

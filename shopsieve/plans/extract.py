@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsieve.config import RunContext, work_dir
-from shopsieve.functions.jsontext import body_variant, first_key, inspect_json, next_link
+from shopsieve.functions.jsontext import first_key, next_link, open_envelopes, written_ids
 from shopsieve.operators.chains import reach_from_start
+from shopsieve.operators.records import json_long
 from shopsieve.sources.files import write_arrays
 from shopsieve.sources.tables import read_table
 
@@ -23,14 +24,13 @@ START_SUFFIX = "?limit=250"
 
 
 def envelope(pages: DataFrame) -> DataFrame:
-    """Add the body's envelope key and the records array under it (``records``, array<variant>)."""
-    df = pages.withColumn("info", inspect_json(F.col("body")))
-    df = df.withColumn("doc", body_variant(F.col("body"), F.col("info")))
-    is_obj = F.col("info").getField("kind") == "object"
-    key = F.when(is_obj, first_key(F.col("body")))
-    obj = F.try_variant_get(F.col("doc"), "$", "map<string,variant>")
-    records = F.try_variant_get(F.try_element_at(obj, key), "$", "array<variant>")
-    return df.withColumns({"is_object": F.coalesce(is_obj, F.lit(False)), "envelope_key": key, "records": records})
+    """Add the body's envelope key and the texts of the records under it (``records``, array<string>).
+
+    Records are read one by one, so one that no variant can hold does not hide the others of its page.
+    """
+    df = pages.withColumn("opened", open_envelopes(F.col("body")))
+    is_obj = F.col("opened.is_object")
+    return df.withColumns({"is_object": is_obj, "envelope_key": F.when(is_obj, first_key(F.col("body"))), "records": F.col("opened.records")})
 
 
 def unwrap_page_envelope(spark: SparkSession, root: str) -> DataFrame:
@@ -110,27 +110,30 @@ def follow_page_links(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extracted_records(pages: DataFrame, checkpoint: bool = True) -> DataFrame:
-    """Records of every complete chain: (run..., page_number, record_index, record as variant)."""
+    """Records of every complete chain: (run..., page_number, record_index, id, record as JSON text)."""
     reached, outcome = walk_chains(pages, checkpoint)
     return records_of(pages, reached, outcome.filter(F.col("outcome") == "complete"))
 
 
 def records_of(pages: DataFrame, reached: DataFrame, runs: DataFrame) -> DataFrame:
-    """Records of the reached pages of the given runs."""
+    """Records of the reached pages of the given runs; one that no variant can hold keeps the text it came with."""
     rows = envelope(with_bodies(reached.join(runs, RUN, "left_semi"), pages))
-    return rows.select(*RUN, "page_number", F.posexplode("records").alias("record_index", "record"))
+    rows = rows.select(*RUN, "page_number", F.posexplode("records").alias("record_index", "text"))
+    rows = rows.withColumn("held", F.try_parse_json("text"))
+    read = written_ids(F.when(F.col("held").isNull(), F.col("text")))
+    return rows.select(
+        *RUN, "page_number", "record_index",
+        F.coalesce(json_long(F.try_variant_get("held", "$['id']", "variant")), read).alias("id"),
+        F.coalesce(F.to_json("held"), "text").alias("record"))
 
 
 def extract_shop_entities(spark: SparkSession, root: str) -> DataFrame:
     df = extracted_records(read_table(spark, root, "api_pages"))
-    return df.select(*RUN, "page_number", F.col("record_index").cast("int"), F.to_json("record").alias("record"))
+    return df.select(*RUN, "page_number", F.col("record_index").cast("int"), "record")
 
 
 def extracted_duplicate_ids(spark: SparkSession, root: str) -> DataFrame:
-    from shopsieve.operators.records import json_long
-
     df = extracted_records(read_table(spark, root, "api_pages"))
-    df = df.withColumn("id", json_long(F.try_variant_get(F.col("record"), "$['id']", "variant")))
     return df.filter(F.col("id").isNotNull()).groupBy(*RUN, "id").agg(
         F.count(F.lit(1)).alias("copies"), F.min("page_number").alias("first_page")
     ).filter(F.col("copies") >= 2)
@@ -160,7 +163,7 @@ def write_snapshots(records: DataFrame, root: str) -> DataFrame:
     task holds a whole file.
     """
     manifest = snapshot_manifest(records)
-    rows = records.withColumn("path", snapshot_path()).select("path", "page_number", "record_index", F.to_json("record").alias("record"))
+    rows = records.withColumn("path", snapshot_path()).select("path", "page_number", "record_index", "record")
     rows = rows.repartition("path").sortWithinPartitions("path", "page_number", "record_index")
     written = write_arrays(rows.select("path", "record"), root)
     return manifest.join(written, "path").select(*manifest.columns)

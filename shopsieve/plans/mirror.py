@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsieve.config import RunContext, work_dir
-from shopsieve.operators.records import json_long
 from shopsieve.plans.extract import records_of, walk_chains
 from shopsieve.plans.outputs import run_path, write_json
 from shopsieve.sources.files import path_exists
@@ -39,8 +38,8 @@ def mirror_shop_records(spark: SparkSession, root: str, table_path: str | None =
         latest = latest.join(stored, SHOP, "left").filter("held IS NULL OR held < run_started_at").drop("held")
     latest = latest.checkpoint()
 
-    records = records_of(pages, reached, latest).withColumn("id", json_long(F.try_variant_get("record", "$['id']", "variant")))
-    best = F.max_by(F.to_json("record"), F.struct("page_number", "record_index"))
+    records = records_of(pages, reached, latest)
+    best = F.max_by("record", F.struct("page_number", "record_index"))
     keys = [*SHOP, "run_started_at", "id"]
     found = records.groupBy(*keys).agg(best.alias("record"), F.count(F.lit(1)).alias("n")).checkpoint()
     marks = latest.select(*keys[:3], F.lit(None).cast("bigint").alias("id"), F.lit(None).cast("string").alias("record"))

@@ -101,3 +101,12 @@ def test_page_chains_and_their_snapshots(spark, scratch):
     files = {r.entity: r for r in extract.land_entity_snapshots(spark, scratch, f"{scratch}/zone").collect()}
     assert {e: r.record_count for e, r in files.items()} == {"good": 3, "ring": 2}
     assert [x["id"] for x in json.loads(Path(f"{scratch}/zone/{files['good'].path}").read_text())] == [3, 1, 2]
+
+
+def test_a_record_no_variant_can_hold_keeps_its_page(spark, scratch):
+    body = '{"products": [{"id": 1}, {"id": 2, "n": %s}, {"id": 2}], "more": {"a": [1]}}' % ("9" * 1100)
+    page = (*_page(1, "products", "p?limit=250")[:-1], body)
+    spark.createDataFrame([page], SCHEMAS["api_pages"]).write.parquet(f"{scratch}/api_pages.parquet")
+    assert [r.record[:8] for r in extract.extract_shop_entities(spark, scratch).orderBy("record_index").collect()] == ['{"id":1}', '{"id": 2', '{"id":2}']
+    assert [(r.id, r.copies) for r in extract.extracted_duplicate_ids(spark, scratch).collect()] == [(2, 2)]
+    assert [(r.envelope_key, r.record_count) for r in extract.unwrap_page_envelope(spark, scratch).collect()] == [("products", 3)]
