@@ -215,6 +215,49 @@ def written_prices(products: pd.Series) -> pd.Series:
     return products.map(prices)
 
 
+class _Number(str):
+    """A JSON number as the text that was written."""
+
+
+_TEXTS = ("title", "status", "created_at", "updated_at", "published_at")
+PRODUCT_SCHEMA = T.StructType([
+    T.StructField("id", T.LongType()),
+    *[T.StructField(k, T.StringType()) for k in _TEXTS],
+    T.StructField("variants", T.ArrayType(T.StructType([T.StructField("id", T.LongType()), T.StructField("price", T.StringType())]))),
+])
+
+
+def read_product(text):
+    """Id, texts and variants of one product record, read from its text without a limit on the length of its values."""
+    try:
+        record = json.loads(text, parse_int=_Number, parse_float=_Number)
+    except (TypeError, ValueError, RecursionError):
+        record = None
+    if not isinstance(record, dict):
+        return (None,) * len(PRODUCT_SCHEMA)
+
+    def long(v):
+        whole = isinstance(v, _Number) and len(v) <= 20 and re.fullmatch(r"-?\d+", v)
+        return int(v) if whole and -(1 << 63) <= int(v) < 1 << 63 else None
+
+    def variant(v):
+        price = v.get("price")
+        return {"id": long(v.get("id")), "price": str(price) if isinstance(price, str) else None}
+
+    found = record.get("variants")
+    variants = [variant(v) if isinstance(v, dict) else None for v in found] if isinstance(found, list) else None
+    texts = [v if type(v) is str else None for v in map(record.get, _TEXTS)]
+    return (long(record.get("id")), *texts, variants)
+
+
+@F.pandas_udf(PRODUCT_SCHEMA)
+def read_products(products: pd.Series) -> pd.DataFrame:
+    """Vectorised ``read_product`` over a batch of records."""
+    out = pd.DataFrame([read_product(t) for t in products], columns=PRODUCT_SCHEMA.names, dtype=object)
+    out["id"] = out["id"].astype("Int64")
+    return out
+
+
 def body_variant(body: Column, info: Column) -> Column:
     """The body as a variant, for well-formed bodies only (NULL otherwise)."""
     canonical = info.getField("canonical")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsieve.functions.jsontext import written_prices
+from shopsieve.functions.jsontext import read_products, written_prices
 from shopsieve.operators.gate import elements
 from shopsieve.operators.jsonschema import kind
 
@@ -35,10 +35,14 @@ def _get(v: Column, key: str) -> Column:
 
 
 def typed_products(files: DataFrame) -> DataFrame:
-    """One typed product record per array element, ``record_pos`` its index; unknown keys ignored."""
+    """One typed product record per array element, ``record_pos`` its index; unknown keys ignored.
+
+    A record that no variant can hold is read from its text.
+    """
     both = F.arrays_zip(elements(F.col("doc")).alias("e"), F.col("info.elements").alias("text"))
     df = files.select(F.col("path").alias("source_path"), F.posexplode(both).alias("record_pos", "both"))
-    df = df.select("source_path", "record_pos", F.col("both.e").alias("e"), written_prices(F.col("both.text")).alias("written"))
+    df = df.select("source_path", "record_pos", F.col("both.e").alias("e"), written_prices(F.col("both.text")).alias("written"),
+                   read_products(F.when(F.col("both.e").isNull(), F.col("both.text"))).alias("plain"))
     is_obj = kind(F.col("e")) == "object"
 
     def field(key: str, fn) -> Column:
@@ -50,16 +54,14 @@ def typed_products(files: DataFrame) -> DataFrame:
         F.struct(json_long(_get(x, "id")).alias("id"), json_scalar_text(
             _get(x, "price"), F.get(F.col("written"), i)).alias("price")),
     ))
+    variants = variants.cast("array<struct<id:bigint,price:string>>")
+    texts = ["title", "status", "created_at", "updated_at", "published_at"]
     return df.select(
         "source_path",
         F.col("record_pos").cast("int"),
-        field("id", json_long).alias("id"),
-        field("title", json_text).alias("title"),
-        field("status", json_text).alias("status"),
-        field("created_at", json_text).alias("created_at"),
-        field("updated_at", json_text).alias("updated_at"),
-        field("published_at", json_text).alias("published_at"),
-        variants.cast("array<struct<id:bigint,price:string>>").alias("variants"),
+        F.coalesce(field("id", json_long), "plain.id").alias("id"),
+        *[F.coalesce(field(k, json_text), f"plain.{k}").alias(k) for k in texts],
+        F.coalesce(variants, "plain.variants").alias("variants"),
     )
 
 

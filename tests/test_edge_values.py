@@ -76,3 +76,12 @@ def test_lag_ignores_the_session_time_zone(spark, scratch):
         assert [float(r.lag_hours) for r in late_file_report(spark, scratch).collect()] == [24.5]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_product_that_no_variant_can_hold(spark):
+    body = '[{"id": 7, "title": "T", "created_at": "2026-09-01", "n": %s, "variants": [{"id": 8, "price": 12.50}, {"id": "9", "price": "3"}, 1]}, 5]' % ("9" * 1100)
+    files = spark.createDataFrame([("shops/s/incoming/products_1.json", body)], "path string, body string")
+    first, second = typed_products(with_file_info(files)).orderBy("record_pos").collect()
+    assert (first.id, first.title, first.status, first.created_at) == (7, "T", None, "2026-09-01")
+    assert first.variants == [(8, "12.50"), (None, "3"), None]
+    assert (second.id, second.variants) == (None, None)
