@@ -22,8 +22,8 @@ def csv_null_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _exported(rows: DataFrame, name: str, run: RunContext, out_dir: str | None) -> DataFrame:
-    """Write the rows as one CSV file and return them."""
-    write_csv_text(rows, out_dir or work_dir(rows.sparkSession, "exports", run.run_id, name))
+    """Write the rows as CSV, one file with a header for each partition, and return them."""
+    write_csv_text(rows, out_dir or work_dir(rows.sparkSession, "exports", run.run_id, name), single_file=False)
     return rows
 
 
@@ -33,14 +33,14 @@ def _backfilled(spark: SparkSession, root: str, run: RunContext, user: str) -> D
 
 def audit_backfill(spark: SparkSession, root: str, run: RunContext | None = None, user: str = "system",
                    out_dir: str | None = None) -> DataFrame:
-    """Rows with missing audit values filled in, also written as a CSV file."""
+    """Rows with missing audit values filled in, also written as CSV."""
     run = run or RunContext()
     return _exported(_backfilled(spark, root, run, user), "audit_backfill", run, out_dir)
 
 
 def audit_force(spark: SparkSession, root: str, run: RunContext | None = None, user: str = "system",
                 out_dir: str | None = None) -> DataFrame:
-    """Rows with all audit values replaced, also written as a CSV file."""
+    """Rows with all audit values replaced, also written as CSV."""
     run = run or RunContext()
     rows = apply_null_tokens(read_table(spark, root, "audit_rows"))
     return _exported(audit.audit_force(rows, run, user).select(*AUDIT_ORDER), "audit_force", run, out_dir)

@@ -1,6 +1,10 @@
 """CSV text round trip: values with commas, quotes and padding survive; tokens read back as NULL."""
 
+from pathlib import Path
+
+from shopsieve.plans import csvjobs
 from shopsieve.sources.csvtext import read_csv_text, write_csv_text
+from shopsieve.sources.tables import SCHEMAS
 
 
 def test_round_trip(spark, scratch):
@@ -14,3 +18,19 @@ def test_round_trip(spark, scratch):
     lines = [r.value for r in spark.read.text(out).collect()]
     assert lines[0] == "k,a,b,c"
     assert 'r1,"a,b","  say ""hi""  ",' in lines
+
+
+def test_audited_rows_are_written_by_every_partition(spark, scratch):
+    rows = [(f"r{i}", None, None, None, "1") for i in range(4)]
+    spark.createDataFrame(rows, SCHEMAS["audit_rows"]).repartition(2).write.parquet(f"{scratch}/audit_rows.parquet")
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", str(1 << 30))
+    try:
+        for job in (csvjobs.audit_backfill, csvjobs.audit_force):
+            out = f"{scratch}/{job.__name__}"
+            job(spark, scratch, out_dir=out)
+            files = list(Path(out).glob("*.csv"))
+            assert len(files) == 2 and len({f.read_text().splitlines()[0] for f in files}) == 1
+            assert sum(len(f.read_text().splitlines()) - 1 for f in files) == 4
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", before)
