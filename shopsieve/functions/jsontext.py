@@ -258,15 +258,6 @@ def read_products(products: pd.Series) -> pd.DataFrame:
     return out
 
 
-def body_variant(body: Column, info: Column) -> Column:
-    """The body as a variant, for well-formed bodies only (NULL otherwise)."""
-    canonical = info.getField("canonical")
-    return F.when(
-        info.getField("wellformed"),
-        F.when(canonical.isNotNull(), F.try_parse_json(canonical)).otherwise(F.try_parse_json(body)),
-    )
-
-
 def first_key(body: Column) -> Column:
     """The first key of a JSON object body, in text order."""
     return F.nullif(F.regexp_extract(body, r'^[ \t\n\r]*\{[ \t\n\r]*"((?:[^"\\]|\\.)*)"', 1), F.lit(""))
