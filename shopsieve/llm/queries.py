@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shopsieve.llm import byte_bpe, mixing, near_copies, quality_forest, repeat_removal, secrets, shards, simhash
+from shopsieve.llm import byte_bpe, mixing, near_copies, quality_forest, repeat_removal, secrets, shards, simhash, whitening
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -62,3 +62,9 @@ def cut_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the 400-byte strings that occur more than once."""
     cut = repeat_removal.cut_repeated_bytes(_table(spark, tables_dir, "documents"), 400)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the four leading components of all distinct ones, each scaled to variance one."""
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", whitening.whole_steps(F.col("embedding")).alias("x"))
+    return whitening.whiten(vectors, whitening.fit_whitening(vectors, components=4))
