@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shopsieve.llm import byte_bpe, mixing, near_copies, quality_forest, repeat_removal, secrets, shards, simhash, whitening
+from shopsieve.llm import (
+    byte_bpe, mixing, near_copies, personal_data, quality_forest, repeat_removal, secrets, shards, simhash, whitening)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -68,3 +69,9 @@ def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every embedding on the four leading components of all distinct ones, each scaled to variance one."""
     vectors = _table(spark, tables_dir, "embeddings").select("vec_id", whitening.whole_steps(F.col("embedding")).alias("x"))
     return whitening.whiten(vectors, whitening.fit_whitening(vectors, components=4))
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: fixed patterns, and what a field trained on their findings adds."""
+    docs = _table(spark, tables_dir, "documents")
+    return personal_data.scan_documents(docs, personal_data.fit_field(docs))
