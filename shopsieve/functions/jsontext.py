@@ -1,266 +1,269 @@
-"""Whole-body JSON checks for landed files and API responses.
-
-Well-formedness follows RFC 8259 with two relaxations that real exports carry:
-the literals NaN, Infinity and -Infinity are numbers, and repeated object keys
-are allowed (the last one wins). JSON white space may surround the value; a
-byte-order mark, empty text, single quotes or trailing text make a body
-malformed. Spark's own JSON parsers are lenient in other ways (single quotes,
-trailing text) and strict in these two, so this check runs as a vectorised
-pandas UDF around Python's standard ``json`` parser, one body per row.
-
-Bodies that need the relaxations are re-encoded into a canonical text that
-``parse_json`` accepts, so all structural work happens on Spark variants.
-Non-finite numbers become a very large non-integral decimal: they stay numbers,
-are never integers, and NaN/Infinity meet any minimum while -Infinity meets none.
+"""JSON bodies of landed files and API responses, read without limits on size, digits or depth.
+
+A body follows RFC 8259 with two relaxations that real exports carry: NaN, Infinity and -Infinity are numbers, and keys
+may be repeated (the last one wins). JSON white space may surround the value; a byte-order mark, empty text, single
+quotes or trailing text make it malformed. Spark's own parsers are lenient in other ways, strict in these two and
+refuse very long values, so bodies are read by pandas UDFs around Python's standard parser.
 """
 
 from __future__ import annotations
 
 import json
-import math
 import re
+from collections.abc import Callable
+from json.decoder import scanstring
+from typing import Any
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-_BIG = "9999999999999999999999999999999999999.5"
-_POS_MARK = "\u0000+nonfinite\u0000"
-_NEG_MARK = "\u0000-nonfinite\u0000"
 _SPACE = re.compile(r"[ \t\n\r]*")
+_SCALAR = re.compile(r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?|NaN|-?Infinity)|true|false|null")
+_WORDS = {"true": True, "false": False, "null": None}
+_INTEGER = re.compile(r"-?[0-9]{1,19}")
 
-INSPECT_SCHEMA = T.StructType([
-    T.StructField("wellformed", T.BooleanType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("size", T.IntegerType()),
-    T.StructField("canonical", T.StringType()),
-    T.StructField("elements", T.ArrayType(T.StringType())),
-])
 
+class JsonNumber(str):
+    """A JSON number as the text that was written."""
 
-def _kind(v) -> str:
-    if v is None:
-        return "null"
-    if isinstance(v, bool):
-        return "boolean"
-    if isinstance(v, (int, float)):
-        return "number"
-    if isinstance(v, str):
-        return "string"
-    if isinstance(v, list):
-        return "array"
-    return "object"
-
-
-def _replace_nonfinite(v):
-    if isinstance(v, float) and not math.isfinite(v):
-        return _NEG_MARK if v < 0 else _POS_MARK
-    if isinstance(v, list):
-        return [_replace_nonfinite(x) for x in v]
-    if isinstance(v, dict):
-        return {k: _replace_nonfinite(x) for k, x in v.items()}
-    return v
-
-
-class _Parser:
-    """Python's JSON parser, noting values that need a canonical text: repeated keys and non-finite numbers."""
-
-    def __init__(self) -> None:
-        self.special = False
-        self.decoder = json.JSONDecoder(object_pairs_hook=self._object, parse_constant=self._constant)
-
-    def _object(self, pairs):
-        value = dict(pairs)
-        self.special |= len(value) != len(pairs)
-        return value
-
-    def _constant(self, name):
-        self.special = True
-        return float(name)
-
-    def read(self, text, at):
-        """The value that starts at a position, its end, and a text of it that Spark can parse."""
-        self.special = False
-        value, end = self.decoder.raw_decode(text, at)
-        if not self.special:
-            return value, end, text[at:end]
-        canonical = json.dumps(_replace_nonfinite(value))
-        return value, end, canonical.replace(json.dumps(_POS_MARK), _BIG).replace(json.dumps(_NEG_MARK), "-" + _BIG)
-
-
-def _read_array(parser, text, at):
-    """Texts of the elements of the array that starts at a position, and the array's end."""
-    found = []
-    at = _SPACE.match(text, at + 1).end()
-    if text[at:at + 1] == "]":
-        return found, at + 1
-    while True:
-        _, at, element = parser.read(text, at)
-        found.append(element)
-        at = _SPACE.match(text, at).end()
-        if text[at:at + 1] == "]":
-            return found, at + 1
-        if text[at:at + 1] != ",":
-            raise ValueError("array goes on without a comma")
-        at = _SPACE.match(text, at + 1).end()
-
-
-def _read_envelope(parser, text, at):
-    """Texts of the elements of the array under an object's first key (None without one), and the object's end."""
-    first = found = None
-    at = _SPACE.match(text, at + 1).end()
-    if text[at:at + 1] == "}":
-        return None, at + 1
+
+_DECODER = json.JSONDecoder(parse_int=JsonNumber, parse_float=JsonNumber, parse_constant=JsonNumber)
+
+
+def skip_space(text: str, at: int) -> int:
+    return _SPACE.match(text, at).end()
+
+
+def _read_key(text: str, at: int) -> tuple[str, int]:
+    """An object's key and the place where its value starts."""
+    if text[at:at + 1] != '"':
+        raise ValueError("key is not a string")
+    key, at = scanstring(text, at + 1)
+    at = skip_space(text, at)
+    if text[at:at + 1] != ":":
+        raise ValueError("key without a value")
+    return key, skip_space(text, at + 1)
+
+
+def _read_nested(text: str, at: int) -> tuple[Any, int]:
+    """Like `read_value`, for values nested deeper than Python's parser can follow: open lists and objects are kept in a list."""
+    held: list[list | dict] = []
+    keys: list[str | None] = []
     while True:
-        if text[at:at + 1] != '"':
-            raise ValueError("key is not a string")
-        key, at = parser.decoder.raw_decode(text, at)
-        at = _SPACE.match(text, at).end()
-        if text[at:at + 1] != ":":
-            raise ValueError("key without a value")
-        at = _SPACE.match(text, at + 1).end()
-        first = key if first is None else first
-        if key == first and text[at:at + 1] == "[":
-            found, at = _read_array(parser, text, at)
+        mark = text[at:at + 1]
+        if mark in ("[", "{") and mark:
+            inner = skip_space(text, at + 1)
+            if text[inner:inner + 1] != ("]" if mark == "[" else "}"):
+                key, at = (None, inner) if mark == "[" else _read_key(text, inner)
+                held.append([] if mark == "[" else {})
+                keys.append(key)
+                continue
+            value, at = [] if mark == "[" else {}, inner + 1
+        elif mark == '"':
+            value, at = scanstring(text, at + 1)
+        else:
+            found = _SCALAR.match(text, at)
+            if not found:
+                raise ValueError("no JSON value")
+            value, at = JsonNumber(found[0]) if found[1] else _WORDS[found[0]], found.end()
+        while held:
+            holder, following = held[-1], skip_space(text, at)
+            if isinstance(holder, list):
+                holder.append(value)
+            else:
+                holder[keys[-1]] = value
+            mark = text[following:following + 1]
+            if mark == ("]" if isinstance(holder, list) else "}"):
+                value, at = held.pop(), following + 1
+                keys.pop()
+            elif mark == ",":
+                at = skip_space(text, following + 1)
+                if isinstance(holder, dict):
+                    keys[-1], at = _read_key(text, at)
+                break
+            else:
+                raise ValueError("list or object goes on without a comma")
         else:
-            _, at, _ = parser.read(text, at)
-            found = None if key == first else found
-        at = _SPACE.match(text, at).end()
-        if text[at:at + 1] == "}":
-            return found, at + 1
-        if text[at:at + 1] != ",":
-            raise ValueError("object goes on without a comma")
-        at = _SPACE.match(text, at + 1).end()
-
-
-def open_envelope(text):
-    """Whether a body is a well-formed JSON object, and the texts of the records under its first key."""
-    start = 0 if text is None else _SPACE.match(text).end()
-    if text is None or text[start:start + 1] != "{":
-        return (False, None)
+            return value, at
+
+
+def read_value(text: str, at: int = 0) -> tuple[Any, int]:
+    """The value that starts at a place, numbers as `JsonNumber`, and its end. Raises ValueError if there is none."""
     try:
-        found, end = _read_envelope(_Parser(), text, start)
-    except (ValueError, RecursionError):
-        return (False, None)
-    return (True, found) if _SPACE.match(text, end).end() == len(text) else (False, None)
+        return _DECODER.raw_decode(text, at)
+    except RecursionError:
+        return _read_nested(text, at)
+
+
+def read_elements(text: str, at: int, use: Callable[[Any, int, int], Any]) -> tuple[list, int | None]:
+    """`use(value, start, end)` of each element of the array that starts at a place, and the array's end.
+
+    If the array breaks off, the elements before that point are returned with None as the end. The last one counts if it is
+    complete, which a number at the very end of the text may not be.
+    """
+    found: list = []
+    at = skip_space(text, at + 1)
+    if text[at:at + 1] == "]":
+        return found, at + 1
+    while True:
+        try:
+            value, end = read_value(text, at)
+        except ValueError:
+            return found, None
+        following = skip_space(text, end)
+        mark = text[following:following + 1]
+        if mark not in ("", ",", "]") or end == len(text) and isinstance(value, JsonNumber) and text[-1].isdigit():
+            return found, None
+        found.append(use(value, at, end))
+        if mark != ",":
+            return found, following + 1 if mark else None
+        at = skip_space(text, following + 1)
+
+
+def json_kind(value: Any) -> str:
+    if value is None:
+        return "null"
+    return {bool: "boolean", JsonNumber: "number", str: "string", list: "array"}.get(type(value), "object")
 
 
-def inspect_body(text):
-    """(wellformed, kind, array size, canonical text if it differs, texts of array elements) for one body."""
+def inspect_body(text: str | None, use: Callable[[Any, int, int], Any] = lambda value, start, end: None) -> tuple:
+    """(wellformed, kind, number of elements, `use` of each element) for one body; the last two are None unless it is an array."""
     if text is None:
-        return (None, None, None, None, None)
-    parser = _Parser()
-    start = _SPACE.match(text).end()
-    canonical = elements = None
-    try:
-        if text[start:start + 1] == "[":
-            elements, end = _read_array(parser, text, start)
-            kind = "array"
-        else:
-            value, end, canonical = parser.read(text, start)
-            kind = _kind(value)
-            canonical = canonical if parser.special else None
-    except (ValueError, RecursionError):
-        return (False, None, None, None, None)
-    if _SPACE.match(text, end).end() != len(text):
-        return (False, None, None, None, None)
-    return (True, kind, None if elements is None else len(elements), canonical, elements)
-
-
-@F.pandas_udf(INSPECT_SCHEMA)
-def inspect_json(bodies: pd.Series) -> pd.DataFrame:
-    """Vectorised ``inspect_body`` over a batch of bodies."""
-    rows = [inspect_body(b) for b in bodies]
-    out = pd.DataFrame(rows, columns=["wellformed", "kind", "size", "canonical", "elements"])
-    out["size"] = out["size"].astype("Int32")
-    out["wellformed"] = out["wellformed"].astype("boolean")
-    return out
-
-
-@F.pandas_udf(T.StructType([T.StructField("is_object", T.BooleanType()), T.StructField("records", T.ArrayType(T.StringType()))]))
-def open_envelopes(bodies: pd.Series) -> pd.DataFrame:
-    """Vectorised ``open_envelope`` over a batch of bodies."""
-    return pd.DataFrame([open_envelope(b) for b in bodies], columns=["is_object", "records"])
-
-
-@F.pandas_udf(T.LongType())
-def written_ids(records: pd.Series) -> pd.Series:
-    """The id of each record whose text no variant can hold: an integer of 64 bits, else NULL."""
-    def read(text):
+        return None, None, None, None
+    start = skip_space(text, 0)
+    kind, found = "array", None
+    if text[start:start + 1] == "[":
+        found, end = read_elements(text, start, use)
+    else:
         try:
-            record = json.loads(text, parse_int=lambda n: int(n) if len(n) <= 20 else None)
-        except (TypeError, ValueError, RecursionError):
-            return None
-        found = record.get("id") if isinstance(record, dict) else None
-        return found if type(found) is int and -(1 << 63) <= found < 1 << 63 else None
+            value, end = read_value(text, start)
+            kind = json_kind(value)
+        except ValueError:
+            end = None
+    if end is None or skip_space(text, end) != len(text):
+        return False, None, None, None
+    return True, kind, None if found is None else len(found), found
+
+
+def open_envelope(text: str | None) -> tuple[bool, str | None, list[str] | None]:
+    """Whether a body is a well-formed JSON object, its first key, and the texts of the records in the array under it."""
+    no = False, None, None
+    at = 0 if text is None else skip_space(text, 0)
+    if text is None or text[at:at + 1] != "{":
+        return no
+    first = records = None
+    at = skip_space(text, at + 1)
+    try:
+        while text[at:at + 1] != "}" or first is not None:
+            key, at = _read_key(text, at)
+            first = key if first is None else first
+            own = None
+            if text[at:at + 1] == "[" and key == first:
+                own, at = read_elements(text, at, lambda value, start, end: text[start:end])
+                if at is None:
+                    return no
+            else:
+                _, at = read_value(text, at)
+            records = own if key == first else records
+            at = skip_space(text, at)
+            if text[at:at + 1] == "}":
+                break
+            if text[at:at + 1] != ",":
+                return no
+            at = skip_space(text, at + 1)
+    except ValueError:
+        return no
+    return (True, plain_text(first), records) if skip_space(text, at + 1) == len(text) else no
 
-    return pd.Series([read(t) for t in records], dtype="Int64")
 
+# ---- values of records -------------------------------------------------------------------------
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def written_prices(products: pd.Series) -> pd.Series:
-    """Price of each variant of a product record, numbers as the text that was written (12.50 stays 12.50)."""
-    def prices(text):
-        try:
-            record = json.loads(text, parse_float=str, parse_int=str)
-        except (TypeError, ValueError, RecursionError):
-            return None
-        variants = record.get("variants") if isinstance(record, dict) else None
-        if not isinstance(variants, list):
-            return None
-        found = [v.get("price") if isinstance(v, dict) else None for v in variants]
-        return [p if isinstance(p, str) else None for p in found]
+def plain_text(value: Any) -> str | None:
+    """A JSON string as given, else None. Halves of surrogate pairs, which no column can hold, become question marks."""
+    if type(value) is not str or value.isascii():
+        return value if type(value) is str else None
+    return value.encode("utf-8", "replace").decode()
 
-    return products.map(prices)
 
+def whole_number(value: Any) -> int | None:
+    """A JSON integer that fits in 64 bits, else None."""
+    found = int(value) if isinstance(value, JsonNumber) and _INTEGER.fullmatch(value) else None
+    return found if found is not None and -(1 << 63) <= found < 1 << 63 else None
 
-class _Number(str):
-    """A JSON number as the text that was written."""
 
+def written_text(value: Any) -> str | None:
+    """A JSON string as given, a number as it was written, else None."""
+    return str(value) if isinstance(value, JsonNumber) else plain_text(value)
 
-_TEXTS = ("title", "status", "created_at", "updated_at", "published_at")
-PRODUCT_SCHEMA = T.StructType([
-    T.StructField("id", T.LongType()),
-    *[T.StructField(k, T.StringType()) for k in _TEXTS],
-    T.StructField("variants", T.ArrayType(T.StructType([T.StructField("id", T.LongType()), T.StructField("price", T.StringType())]))),
-])
 
+def any_text(value: Any) -> str | None:
+    """Like `written_text`, with a short stand-in for other values than null."""
+    stand_ins = {"boolean": str(value).lower(), "array": "[...]", "object": "{...}"}
+    return stand_ins.get(json_kind(value), written_text(value))
 
-def read_product(text):
-    """Id, texts and variants of one product record, read from its text without a limit on the length of its values."""
-    try:
-        record = json.loads(text, parse_int=_Number, parse_float=_Number)
-    except (TypeError, ValueError, RecursionError):
-        record = None
-    if not isinstance(record, dict):
-        return (None,) * len(PRODUCT_SCHEMA)
 
-    def long(v):
-        whole = isinstance(v, _Number) and len(v) <= 20 and re.fullmatch(r"-?\d+", v)
-        return int(v) if whole and -(1 << 63) <= int(v) < 1 << 63 else None
+# ---- columns -----------------------------------------------------------------------------------
+
+def _table(rows: list[tuple], names: list[str]) -> pd.DataFrame:
+    return pd.DataFrame(rows, columns=names, dtype=object)
+
+
+def _column(kind: str, read: Callable[[Any], Any], texts: Column | str) -> Column:
+    """`read` of each text, in Arrow batches."""
+    def apply(rows: pd.Series) -> pd.Series:
+        return pd.Series([read(t) for t in rows], dtype=object)
+
+    return F.pandas_udf(apply, kind)(texts)
+
+
+def _columns(fields: dict[str, str], read: Callable[[Any], tuple], texts: Column | str) -> Column:
+    """`read` of each text as a struct of `fields` (name to type), in Arrow batches."""
+    def apply(rows: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([read(t) for t in rows], columns=list(fields), dtype=object)
+
+    return F.pandas_udf(apply, ", ".join(f"{name} {kind}" for name, kind in fields.items()))(texts)
+
+
+def inspect_json(body: Column | str) -> Column:
+    """What each body is: a struct of wellformed, kind and size; see `inspect_body`."""
+    return _columns({"wellformed": "boolean", "kind": "string", "size": "int"}, lambda b: inspect_body(b)[:3], body)
+
+
+def element_texts(body: Column | str) -> Column:
+    """The texts of a body's elements, NULL unless it is a well-formed array."""
+    return _column("array<string>", lambda b: inspect_body(b, lambda value, start, end: b[start:end])[3], body)
+
+
+def element_column(kind: str, read: Callable[[Any], Any], body: Column | str) -> Column:
+    """`read` of each of a body's elements as an array of `kind`, NULL unless the body is a well-formed array."""
+    return _column(f"array<{kind}>", lambda b: inspect_body(b, lambda value, start, end: read(value))[3], body)
+
+
+def open_envelopes(body: Column | str) -> Column:
+    """What is under the first key of each body: a struct of is_object, envelope_key and records; see `open_envelope`."""
+    return _columns({"is_object": "boolean", "envelope_key": "string", "records": "array<string>"}, open_envelope, body)
+
 
-    def variant(v):
-        price = v.get("price")
-        return {"id": long(v.get("id")), "price": str(price) if isinstance(price, str) else None}
+def read_records(texts: Column, fields: dict[str, tuple[str, Callable[[Any], Any]]]) -> Column:
+    """A struct of `fields` from each record's text: name to type and reader of the value under that key.
 
-    found = record.get("variants")
-    variants = [variant(v) if isinstance(v, dict) else None for v in found] if isinstance(found, list) else None
-    texts = [v if type(v) is str else None for v in map(record.get, _TEXTS)]
-    return (long(record.get("id")), *texts, variants)
+    Missing keys and records that are no objects give what the reader makes of None.
+    """
+    def read(text: str | None) -> tuple:
+        record = None if text is None else read_value(text)[0]
+        return tuple(reader(record.get(key) if isinstance(record, dict) else None) for key, (_, reader) in fields.items())
 
+    return _columns({key: kind for key, (kind, _) in fields.items()}, read, texts)
 
-@F.pandas_udf(PRODUCT_SCHEMA)
-def read_products(products: pd.Series) -> pd.DataFrame:
-    """Vectorised ``read_product`` over a batch of records."""
-    out = pd.DataFrame([read_product(t) for t in products], columns=PRODUCT_SCHEMA.names, dtype=object)
-    out["id"] = out["id"].astype("Int64")
-    return out
 
+def record_keys(texts: Column | str) -> Column:
+    """The keys of each record, NULL if it is no object."""
+    def read(text: str) -> list[str | None] | None:
+        record = read_value(text)[0]
+        return [plain_text(key) for key in record] if isinstance(record, dict) else None
 
-def first_key(body: Column) -> Column:
-    """The first key of a JSON object body, in text order."""
-    return F.nullif(F.regexp_extract(body, r'^[ \t\n\r]*\{[ \t\n\r]*"((?:[^"\\]|\\.)*)"', 1), F.lit(""))
+    return _column("array<string>", read, texts)
 
 
 def next_link(link: Column) -> Column:

@@ -1,27 +1,38 @@
 """The file gate: verdicts and routing for whole landed files.
 
-Input is one row per listed file (path, size_bytes, modified_at, body). Every
-check is a column expression over that row, and per-element checks run as
-higher-order functions over the file's own array, so no verdict needs a
-shuffle. Files are judged independently: an unreadable file (NULL body) gets its
-own verdict and never affects another file.
+Input is one row per listed file (path, size_bytes, modified_at, body). A body is parsed once, and its elements are
+checked as they are read, so no verdict needs a shuffle or a limit on the size of values. Files are judged
+independently: an unreadable file (NULL body) gets its own verdict and never affects another file.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
+from typing import Any
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsieve.functions.jsontext import inspect_json
+from shopsieve.functions.jsontext import JsonNumber, inspect_body, inspect_json
 from shopsieve.functions.text import file_entity, last_segment, path_segment
-from shopsieve.operators.jsonschema import compile_schema, entity_predicate
+from shopsieve.operators.jsonschema import compile_schema
 
 # Entities that have a cleanse job, and the path words that name them (first match wins).
 CLEANSED_ENTITIES = ["products", "locations", "custom_collections"]
 PATH_WORDS = [("product", "products"), ("location", "locations"), ("custom_collections", "custom_collections")]
 
+# Names what is wrong with an element, None if it is fine.
+Problem = Callable[[Any], str | None]
+
+MESSAGES = {
+    "unreadable": "File could not be read",
+    "malformed": "Body is not one well-formed JSON value",
+    "not_a_list": "Top-level structure should be a list",
+    "unknown_entity": "No schema for this entity",
+}
+
 
 def load_schemas(entity_schemas: DataFrame) -> dict[str, dict]:
     """Entity to parsed JSON Schema, latest version per entity. The table is small configuration."""
@@ -29,6 +40,15 @@ def load_schemas(entity_schemas: DataFrame) -> dict[str, dict]:
     return {r["entity"]: json.loads(r["schema_json"]) for r in latest.collect()}
 
 
+def schema_problems(schemas: dict[str, dict]) -> dict[str, Problem]:
+    """For each entity a check of its elements against its schema."""
+    def problem(schema: dict) -> Problem:
+        satisfied = compile_schema(schema)
+        return lambda element: None if satisfied(element) else "schema"
+
+    return {entity: problem(schema) for entity, schema in schemas.items()}
+
+
 def classify_entity(path: Column) -> Column:
     """Entity from words in the lower-cased path, for dispatch to a cleanse."""
     p = F.lower(path)
@@ -38,74 +58,84 @@ def classify_entity(path: Column) -> Column:
     return expr
 
 
-def with_file_info(files: DataFrame) -> DataFrame:
-    """Add shop, zone, file_name, entity, what the body is (``info``) and its array elements as variants (``doc``).
-
-    Elements are converted one by one, so a file may be of any size. An element that no variant can hold is NULL,
-    which every check counts as failing.
-    """
-    df = files.withColumns({
+def with_names(files: DataFrame) -> DataFrame:
+    """Add what a file's path says: shop, zone, file_name and entity."""
+    return files.withColumns({
         "shop": path_segment(F.col("path"), 2),
         "zone": path_segment(F.col("path"), 3),
         "file_name": last_segment(F.col("path")),
         "entity": file_entity(F.col("path")),
-        "info": inspect_json(F.col("body")),
     })
-    return df.withColumn("doc", F.transform(F.col("info").getField("elements"), F.try_parse_json))
 
 
-def not_marker(path: Column) -> Column:
-    return ~path.endswith("/")
+def with_file_info(files: DataFrame) -> DataFrame:
+    """Add shop, zone, file_name, entity and what the body is (``info``)."""
+    return with_names(files).withColumn("info", inspect_json(F.col("body")))
 
 
-def elements(doc: Column) -> Column:
-    return doc
+def not_marker(path: Column) -> Column:
+    return ~path.endswith("/")
 
 
 def is_array(info: Column) -> Column:
     return info.getField("wellformed") & (info.getField("kind") == "array")
 
 
-def lowest_failing(doc: Column, pred) -> Column:
-    """Lowest 0-based element index whose ``pred`` is false, computed inside the row."""
-    flagged = F.transform(elements(doc), lambda x, i: F.when(~F.coalesce(pred(x), F.lit(False)), i))
-    return F.array_min(F.filter(flagged, lambda i: i.isNotNull()))
+def array_files(files: DataFrame) -> DataFrame:
+    """Files whose body is a well-formed array."""
+    return files.withColumn("info", inspect_json(F.col("body"))).filter(is_array(F.col("info"))).drop("info")
+
+
+def judge_body(entity: str | None, body: str | None, problems: dict[str, Problem]) -> tuple[str | None, int | None]:
+    """Reason code of a body (None if it passes) and the lowest failing element, if one fails."""
+    if body is None:
+        return "unreadable", None
+    find = problems.get(entity)
+    wellformed, kind, _, found = inspect_body(body, lambda value, start, end: find(value) if find else None)
+    if not wellformed:
+        return "malformed", None
+    if kind != "array":
+        return "not_a_list", None
+    if find is None:
+        return "unknown_entity", None
+    return next(((problem, i) for i, problem in enumerate(found) if problem), (None, None))
+
+
+def element_verdicts(entity: Column, body: Column, problems: dict[str, Problem]) -> Column:
+    """Whether each element of a well-formed array passes the check of its entity, as an array of booleans."""
+    def judge(entities: pd.Series, bodies: pd.Series) -> pd.Series:
+        return pd.Series([
+            inspect_body(b, lambda value, start, end, find=problems[e]: find(value) is None)[3] for e, b in zip(entities, bodies, strict=True)
+        ], dtype=object)
+
+    return F.pandas_udf(judge, "array<boolean>")(entity, body)
+
+
+def judge_files(files: DataFrame, problems: dict[str, Problem], zone: str = "incoming") -> DataFrame:
+    """Verdict per file of one zone: entity, zone to route to, destination path, reason, bad index and message."""
+    def judge(entities: pd.Series, bodies: pd.Series) -> pd.DataFrame:
+        rows = [judge_body(e, b, problems) for e, b in zip(entities, bodies, strict=True)]
+        return pd.DataFrame(rows, columns=["reason_code", "bad_index"], dtype=object)
+
+    df = with_names(files.filter(not_marker(F.col("path")) & (path_segment(F.col("path"), 3) == zone)))
+    verdict = F.pandas_udf(judge, "reason_code string, bad_index int")(F.col("entity"), F.col("body"))
+    df = df.withColumn("verdict", verdict).select(*df.columns, "verdict.*")
+    reason = F.col("reason_code")
+    df = df.withColumn("zone", F.when(reason == "unreadable", zone).when(reason.isNull(), "processed").otherwise("failed"))
+    messages = F.create_map(*[F.lit(x) for pair in MESSAGES.items() for x in pair])
+    record = F.col("bad_index").cast("string")
+    return df.withColumns({
+        "dest_path": F.when(reason.isNull() | (reason != "unreadable"), F.replace(
+            F.col("path"), F.lit(f"{zone}/"), F.concat(F.col("zone"), F.lit("/")))),
+        "message": F.when(reason == "schema", F.concat(F.lit("Record "), record, F.lit(" does not match the schema of "), F.col("entity")))
+        .when(reason == "no_price", F.concat(F.lit("The first variant has no price in record "), record))
+        .otherwise(F.try_element_at(messages, reason)),
+    })
 
 
-def judge_incoming(files: DataFrame, schemas: dict[str, dict], zone: str = "incoming") -> DataFrame:
-    """Verdict per file of one zone: entity, zone to route to, destination path, reason and bad index."""
-    df = with_file_info(files.filter(not_marker(F.col("path")) & (path_segment(F.col("path"), 3) == zone)))
-    info = F.col("info")
-    known = F.coalesce(F.col("entity").isin(list(schemas)), F.lit(False)) if schemas else F.lit(False)
-    bad = lowest_failing(F.col("doc"), lambda x: entity_predicate(schemas, F.col("entity"), x))
-    df = df.withColumn("bad_index", F.when(F.col("body").isNotNull() & is_array(info) & known, bad))
-    reason = (
-        F.when(F.col("body").isNull(), F.lit("unreadable"))
-        .when(~info.getField("wellformed"), F.lit("malformed"))
-        .when(info.getField("kind") != "array", F.lit("not_a_list"))
-        .when(~known, F.lit("unknown_entity"))
-        .when(F.col("bad_index").isNotNull(), F.lit("schema"))
-    )
-    df = df.withColumn("reason_code", reason)
-    to_zone = (
-        F.when(F.col("reason_code") == "unreadable", F.lit(zone))
-        .when(F.col("reason_code").isNull(), F.lit("processed"))
-        .otherwise(F.lit("failed"))
-    )
-    df = df.withColumn("zone", to_zone)
-    message = (
-        F.when(F.col("reason_code") == "unreadable", F.lit("File could not be read"))
-        .when(F.col("reason_code") == "malformed", F.lit("Body is not one well-formed JSON value"))
-        .when(F.col("reason_code") == "not_a_list", F.lit("Top-level structure should be a list"))
-        .when(F.col("reason_code") == "unknown_entity", F.lit("No schema for this entity"))
-        .when(F.col("reason_code") == "schema", F.concat(
-            F.lit("Record "), F.col("bad_index").cast("string"), F.lit(" does not match the schema of "), F.col("entity")))
-    )
-    dest = F.when(
-        F.col("body").isNotNull(),
-        F.replace(F.col("path"), F.lit(f"{zone}/"), F.concat(F.col("zone"), F.lit("/"))),
-    )
-    return df.withColumns({"dest_path": dest, "message": message})
+def judge_incoming(files: DataFrame, schemas: dict[str, dict]) -> DataFrame:
+    """Verdicts on incoming files by the schemas of their entities."""
+    return judge_files(files, schema_problems(schemas))
 
 
 def triage_failed(files: DataFrame) -> DataFrame:
@@ -125,66 +155,39 @@ def triage_failed(files: DataFrame) -> DataFrame:
     })
 
 
-def flat_form(x: Column) -> Column:
-    """A landed product element mapped to the flat record shape, as a variant object."""
-    def has(key: str) -> Column:
-        return F.try_variant_get(x, f"$['{key}']", "variant").isNotNull()
+def first_variant(product: Any) -> dict | None:
+    """The first variant of a landed product if it is an object with a price, else None."""
+    variants = product.get("variants") if isinstance(product, dict) else None
+    first = variants[0] if isinstance(variants, list) and variants else None
+    return first if isinstance(first, dict) and "price" in first else None
+
 
-    def get(key: str) -> Column:
-        return F.try_variant_get(x, f"$['{key}']", "variant")
+def flat_form(product: dict) -> dict[str, Any]:
+    """A landed product, which has a first variant, in the shape of flat records. Keys present with null stay null."""
+    key = product.get("id")
+    return {
+        "product_id": key,
+        "title": product.get("title", "Untitled"),
+        "created_at": product.get("created_at", ""),
+        "is_active": product.get("status", "inactive"),
+        "price": first_variant(product)["price"],
+        "email": None if key is None else f"product_{key if isinstance(key, JsonNumber) else json.dumps(key)}@example.com",
+    }
 
-    def text(value: str) -> Column:
-        return F.parse_json(F.lit(json.dumps(value)))
 
-    idv = get("id")
-    id_text = F.coalesce(F.try_variant_get(idv, "$", "string"), F.to_json(idv))
-    email = F.when(idv.isNotNull() & ~F.is_variant_null(idv),
-                   F.concat(F.lit("product_"), id_text, F.lit("@example.com")))
-    first = F.try_variant_get(x, "$['variants'][0]", "variant")
-    return F.to_variant_object(F.struct(
-        idv.alias("product_id"),
-        F.when(has("title"), get("title")).otherwise(text("Untitled")).alias("title"),
-        F.when(has("created_at"), get("created_at")).otherwise(text("")).alias("created_at"),
-        F.when(has("status"), get("status")).otherwise(text("inactive")).alias("is_active"),
-        F.try_variant_get(first, "$['price']", "variant").alias("price"),
-        email.alias("email"),
-    ))
+def flat_problem(flat_schema: dict) -> Problem:
+    """A check of landed products by the schema of their flat form."""
+    satisfied = compile_schema(flat_schema)
 
+    def problem(product: Any) -> str | None:
+        if first_variant(product) is None:
+            return "no_price"
+        return None if satisfied(flat_form(product)) else "schema"
 
-def has_first_price(x: Column) -> Column:
-    """True when the element is an object whose variants is a non-empty array led by an object with price."""
-    first = F.try_variant_get(x, "$['variants'][0]", "variant")
-    first_is_obj = F.try_variant_get(first, "$", "map<string,variant>").isNotNull()
-    return F.coalesce(first_is_obj & F.try_variant_get(first, "$['price']", "variant").isNotNull(), F.lit(False))
+    return problem
 
 
 def judge_flattened_products(files: DataFrame, flat_schema: dict) -> DataFrame:
-    """Gate product files on their flattened records: no_price or schema at the lowest failing element."""
-    df = with_file_info(files.filter(not_marker(F.col("path")) & (path_segment(F.col("path"), 3) == "incoming")))
-    df = df.filter((F.col("entity") == "products") & F.col("body").isNotNull())
-    pred = compile_schema(flat_schema)
-    no_price_at = lowest_failing(F.col("doc"), has_first_price)
-    schema_at = lowest_failing(F.col("doc"), lambda x: ~has_first_price(x) | pred(flat_form(x)))
-    info = F.col("info")
-    first_bad = F.array_min(F.array(no_price_at, schema_at))
-    arr = is_array(info)
-    reason = (
-        F.when(~info.getField("wellformed"), F.lit("malformed"))
-        .when(info.getField("kind") != "array", F.lit("not_a_list"))
-        .when(first_bad.isNull(), F.lit(None))
-        .when(first_bad == no_price_at, F.lit("no_price"))
-        .otherwise(F.lit("schema"))
-    )
-    df = df.withColumns({"reason_code": reason, "bad_index": F.when(arr, first_bad)})
-    message = (
-        F.when(F.col("reason_code") == "no_price", F.concat(
-            F.lit("The first variant has no price in record "), F.col("bad_index").cast("string")))
-        .when(F.col("reason_code") == "schema", F.concat(
-            F.lit("The flat form does not match its schema in record "), F.col("bad_index").cast("string")))
-        .when(F.col("reason_code") == "not_a_list", F.lit("Top-level structure should be a list"))
-        .when(F.col("reason_code") == "malformed", F.lit("Body is not one well-formed JSON value"))
-    )
-    return df.withColumns({
-        "zone": F.when(F.col("reason_code").isNull(), F.lit("processed")).otherwise(F.lit("failed")),
-        "message": message,
-    })
+    """Verdicts on readable incoming product files by their flattened records."""
+    products = files.filter((file_entity(F.col("path")) == "products") & F.col("body").isNotNull())
+    return judge_files(products, {"products": flat_problem(flat_schema)})

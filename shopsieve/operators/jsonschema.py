@@ -1,4 +1,4 @@
-"""JSON Schema (the keywords record checks use) compiled into Spark predicates over variants.
+"""JSON Schema (the keywords record checks use) compiled into predicates over parsed JSON values.
 
 Supported: type, required, properties, additionalProperties, items, enum, const,
 pattern, minLength, maxLength, minItems, maxItems, minimum, maximum,
@@ -7,160 +7,102 @@ raises, so a schema is never half-checked.
 
 Each type-specific keyword holds trivially for values of other types, as the
 specification says. ``integer`` is any number without a fraction (1.0 counts,
-true and "1" do not).
+true and "1" do not). Values come from ``shopsieve.functions.jsontext``, so numbers may have any length.
 """
 
 from __future__ import annotations
 
-import json
+import re
 from collections.abc import Callable
+from typing import Any
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from shopsieve.functions.jsontext import JsonNumber, json_kind
 
 ANNOTATIONS = {"title", "description", "$schema", "$id", "$comment", "format", "default", "examples",
                "readOnly", "writeOnly", "deprecated"}
-KEYWORDS = {"type", "required", "properties", "additionalProperties", "items", "enum", "const", "pattern",
-            "minLength", "maxLength", "minItems", "maxItems", "minimum", "maximum", "exclusiveMinimum",
-            "exclusiveMaximum"}
-
-# JSON kind of each variant type.
-_KINDS = {
-    "OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null",
-    "TINYINT": "int", "SMALLINT": "int", "INT": "int", "BIGINT": "int", "DECIMAL": "decimal", "DOUBLE": "double", "FLOAT": "double",
+TYPES = {"null", "boolean", "number", "string", "array", "object", "integer"}
+_PARTS = re.compile(r"-?([0-9]+)(?:\.([0-9]+))?(?:[eE](-?)\+?([0-9]+))?")
+
+Check = Callable[[Any], bool]
+
+
+def is_integer(number: JsonNumber) -> bool:
+    """Whether a number has no fraction, judged on its digits."""
+    found = _PARTS.fullmatch(number)
+    if not found:
+        return False
+    whole, fraction, minus, power = found.groups(default="")
+    digits = (whole + fraction).rstrip("0")
+    if not digits.strip("0"):
+        return True
+    places = len(digits) - len(whole)  # how far the last digit lies behind the point
+    shift = int(power[-18:] or 0) if len(power.lstrip("0")) <= 18 else 10 ** 18
+    return places <= (-shift if minus else shift)
+
+
+def _equals(value: Any, literal: Any) -> bool:
+    """JSON equality of a parsed value and a literal of a schema."""
+    if isinstance(literal, list):
+        return isinstance(value, list) and len(value) == len(literal) and all(map(_equals, value, literal))
+    if isinstance(literal, dict):
+        return isinstance(value, dict) and value.keys() == literal.keys() and all(_equals(value[k], literal[k]) for k in literal)
+    if isinstance(literal, (int, float)) and not isinstance(literal, bool):
+        return isinstance(value, JsonNumber) and float(value) == literal
+    return type(value) is type(literal) and value == literal
+
+
+# Each keyword that limits one kind of value: that kind, and the check for a value and the schema's limit.
+_LIMITS: dict[str, tuple[str, Callable[[Any, Any], bool]]] = {
+    "required": ("object", lambda v, keys: all(k in v for k in keys)),
+    "minLength": ("string", lambda v, n: len(v) >= n),
+    "maxLength": ("string", lambda v, n: len(v) <= n),
+    "minItems": ("array", lambda v, n: len(v) >= n),
+    "maxItems": ("array", lambda v, n: len(v) <= n),
+    # NaN is neither below nor above a limit.
+    "minimum": ("number", lambda v, n: not float(v) < n),
+    "maximum": ("number", lambda v, n: not float(v) > n),
+    "exclusiveMinimum": ("number", lambda v, n: not float(v) <= n),
+    "exclusiveMaximum": ("number", lambda v, n: not float(v) >= n),
 }
+_NESTED = {"type", "enum", "const", "pattern", "properties", "additionalProperties", "items"}
 
 
-def kind(v: Column) -> Column:
-    """Coarse JSON kind of a variant: object, array, string, boolean, null, int, decimal, double.
-
-    The kind is looked up in a constant map, so that the type of each value is worked out once.
-    """
-    names = F.create_map(*[F.lit(x) for pair in _KINDS.items() for x in pair])
-    return F.try_element_at(names, F.regexp_extract(F.schema_of_variant(v), r"^[A-Z]+", 0))
-
-
-def child(v: Column, key: str) -> Column:
-    """Value under ``key`` (SQL NULL when the key is absent, a variant null when it holds null)."""
-    escaped = key.replace("\\", "\\\\").replace("'", "\\'")
-    return F.try_variant_get(v, f"$['{escaped}']", "variant")
-
-
-def _number(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "double")
-
-
-def _is_integer(v: Column, k: Column) -> Column:
-    # Decimals are judged on their exact text (no fraction digits but zeros); doubles on value.
-    dec_int = F.regexp_like(F.to_json(v), F.lit(r"^-?\d+(\.0*)?$"))
-    dbl = _number(v)
-    dbl_int = (dbl == F.floor(dbl)) & ~F.isnan(dbl)
-    return (k == "int") | ((k == "decimal") & F.coalesce(dec_int, F.lit(False))) | (
-        (k == "double") & F.coalesce(dbl_int, F.lit(False))
-    )
-
-
-def _type_check(t: str, v: Column, k: Column) -> Column:
-    if t == "integer":
-        return _is_integer(v, k)
-    if t == "number":
-        return k.isin("int", "decimal", "double")
-    if t in ("string", "boolean", "null", "object", "array"):
-        return k == t
-    raise ValueError(f"unsupported JSON Schema type {t!r}")
-
-
-def _equals(v: Column, k: Column, literal) -> Column:
-    if literal is None:
-        return k == "null"
-    if isinstance(literal, bool):
-        return (k == "boolean") & (F.try_variant_get(v, "$", "boolean") == F.lit(literal))
-    if isinstance(literal, (int, float)):
-        return k.isin("int", "decimal", "double") & (_number(v) == F.lit(float(literal)))
-    if isinstance(literal, str):
-        return (k == "string") & (F.try_variant_get(v, "$", "string") == F.lit(literal))
-    return F.to_json(v) == F.lit(json.dumps(literal, separators=(",", ":"), sort_keys=True))
-
-
-def _all(conds: list[Column]) -> Column:
-    out = F.lit(True)
-    for c in conds:
-        out = out & F.coalesce(c, F.lit(False))
-    return out
-
-
-def compile_schema(schema: dict) -> Callable[[Column], Column]:
-    """Return ``pred(v) -> Column[boolean]`` that is true when variant ``v`` satisfies ``schema``."""
-    if schema is True or schema == {}:
-        return lambda v: F.lit(True)
-    if schema is False:
-        return lambda v: F.lit(False)
-    unknown = set(schema) - KEYWORDS - ANNOTATIONS
+def compile_schema(schema: dict | bool) -> Check:
+    """A predicate that is true for values that satisfy ``schema``."""
+    if isinstance(schema, bool):
+        return lambda value: schema
+    unknown = set(schema) - set(_LIMITS) - _NESTED - ANNOTATIONS
     if unknown:
         raise ValueError(f"unsupported JSON Schema keywords: {sorted(unknown)}")
 
-    props = {name: compile_schema(sub) for name, sub in schema.get("properties", {}).items()}
-    items = compile_schema(schema["items"]) if isinstance(schema.get("items"), (dict, bool)) else None
-    extra = schema.get("additionalProperties")
-    extra_pred = compile_schema(extra) if isinstance(extra, (dict, bool)) else None
-
-    def pred(v: Column) -> Column:
-        k = kind(v)
-        conds: list[Column] = []
-        if "type" in schema:
-            types = schema["type"] if isinstance(schema["type"], list) else [schema["type"]]
-            ok = F.lit(False)
-            for t in types:
-                ok = ok | _type_check(t, v, k)
-            conds.append(ok)
-        if "enum" in schema:
-            ok = F.lit(False)
-            for lit in schema["enum"]:
-                ok = ok | F.coalesce(_equals(v, k, lit), F.lit(False))
-            conds.append(ok)
-        if "const" in schema:
-            conds.append(_equals(v, k, schema["const"]))
-        is_obj, is_arr, is_str = k == "object", k == "array", k == "string"
-        is_num = k.isin("int", "decimal", "double")
-        for key in schema.get("required", []):
-            conds.append(~is_obj | child(v, key).isNotNull())
-        for key, p in props.items():
-            c = child(v, key)
-            conds.append(~is_obj | c.isNull() | p(c))
-        if extra_pred is not None:
-            entries = F.map_entries(F.try_variant_get(v, "$", "map<string,variant>"))
-            declared = F.array(*[F.lit(n) for n in props]) if props else F.array().cast("array<string>")
-            conds.append(~is_obj | F.forall(
-                entries, lambda e: F.array_contains(declared, e.getField("key")) | extra_pred(e.getField("value"))
-            ))
-        if items is not None:
-            conds.append(~is_arr | F.forall(F.try_variant_get(v, "$", "array<variant>"), items))
-        s = F.try_variant_get(v, "$", "string")
-        if "pattern" in schema:
-            conds.append(~is_str | F.regexp(s, F.lit(schema["pattern"])))
-        if "minLength" in schema:
-            conds.append(~is_str | (F.char_length(s) >= schema["minLength"]))
-        if "maxLength" in schema:
-            conds.append(~is_str | (F.char_length(s) <= schema["maxLength"]))
-        arr_size = F.size(F.try_variant_get(v, "$", "array<variant>"))
-        if "minItems" in schema:
-            conds.append(~is_arr | (arr_size >= schema["minItems"]))
-        if "maxItems" in schema:
-            conds.append(~is_arr | (arr_size <= schema["maxItems"]))
-        n = _number(v)
-        for kw, op in (("minimum", n.__ge__), ("maximum", n.__le__),
-                       ("exclusiveMinimum", n.__gt__), ("exclusiveMaximum", n.__lt__)):
-            if kw in schema:
-                conds.append(~is_num | F.isnan(n) | op(F.lit(float(schema[kw]))))
-        return _all(conds)
-
-    return pred
-
-
-def entity_predicate(schemas: dict[str, dict], entity: Column, v: Column) -> Column:
-    """Validity of ``v`` under the schema of ``entity`` (NULL for entities without a schema)."""
-    expr = None
-    for name, sch in sorted(schemas.items()):
-        p = compile_schema(sch)(v)
-        expr = F.when(entity == name, p) if expr is None else expr.when(entity == name, p)
-    return expr if expr is not None else F.lit(None).cast("boolean")
+    checks: list[tuple[str | None, Check]] = []  # the kind of value concerned (None: all) and its check
+    if "type" in schema:
+        types = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
+        if set(types) - TYPES:
+            raise ValueError(f"unsupported JSON Schema types {sorted(set(types) - TYPES)}")
+        checks.append((None, lambda v: json_kind(v) in types or "integer" in types and isinstance(v, JsonNumber) and is_integer(v)))
+    literals = [*schema.get("enum", []), *([schema["const"]] if "const" in schema else [])]
+    if literals:
+        checks.append((None, lambda v: any(_equals(v, x) for x in literals)))
+    if "pattern" in schema:
+        # A closing $ means the end of the text, not the place before a last line feed.
+        found = re.compile(re.sub(r"(?<!\\)\$$", r"\\Z", schema["pattern"]), re.ASCII).search
+        checks.append(("string", lambda v: found(v) is not None))
+    for keyword, (kind, check) in _LIMITS.items():
+        if keyword in schema:
+            checks.append((kind, lambda v, check=check, limit=schema[keyword]: check(v, limit)))
+    declared = {key: compile_schema(sub) for key, sub in schema.get("properties", {}).items()}
+    if declared:
+        checks.append(("object", lambda v: all(check(v[key]) for key, check in declared.items() if key in v)))
+    if "additionalProperties" in schema:
+        other = compile_schema(schema["additionalProperties"])
+        checks.append(("object", lambda v: all(other(x) for key, x in v.items() if key not in declared)))
+    if "items" in schema:
+        item = compile_schema(schema["items"])
+        checks.append(("array", lambda v: all(map(item, v))))
+
+    def satisfied(value: Any) -> bool:
+        own = json_kind(value)
+        return all(check(value) for kind, check in checks if kind is None or kind == own)
+
+    return satisfied

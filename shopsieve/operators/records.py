@@ -1,95 +1,61 @@
-"""Typed records from variant elements of landed JSON arrays."""
+"""Typed records from the elements of landed JSON arrays."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from typing import Any
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopsieve.functions.jsontext import read_products, written_prices
-from shopsieve.operators.gate import elements
-from shopsieve.operators.jsonschema import kind
+from shopsieve.functions.jsontext import (
+    any_text, element_texts, plain_text, read_records, whole_number, written_text)
 
+Fields = dict[str, tuple[str, Callable[[Any], Any]]]
 
-def json_long(v: Column) -> Column:
-    """A JSON integer that fits in 64 bits, else NULL (strings, fractions and booleans give NULL)."""
-    k = kind(v)
-    dec_int = (k == "decimal") & F.regexp_like(F.to_json(v), F.lit(r"^-?\d+$"))
-    return F.when((k == "int") | dec_int, F.try_variant_get(v, "$", "bigint"))
+LONG, TEXT, ANY = ("bigint", whole_number), ("string", plain_text), ("string", any_text)
 
 
-def json_text(v: Column) -> Column:
-    """A JSON string as given, else NULL."""
-    return F.when(kind(v) == "string", F.try_variant_get(v, "$", "string"))
+def _variants(value: Any) -> list[dict | None] | None:
+    """Id and price of each variant; None for those that are no objects."""
+    if not isinstance(value, list):
+        return None
+    return [{"id": whole_number(v.get("id")), "price": written_text(v.get("price"))} if isinstance(v, dict) else None for v in value]
 
 
-def json_scalar_text(v: Column, written: Column) -> Column:
-    """A JSON string as given, a JSON number as the text that was written, else NULL."""
-    k = kind(v)
-    return F.when(k == "string", F.try_variant_get(v, "$", "string")).when(
-        k.isin("int", "decimal", "double"), F.coalesce(written, F.to_json(v))
-    )
+def _order_lines(value: Any) -> list[dict] | None:
+    """Product and quantity of each line of an order that is an object."""
+    if not isinstance(value, list):
+        return None
+    return [{"product_id": whole_number(v.get("product_id")), "quantity": whole_number(v.get("quantity"))} for v in value if isinstance(v, dict)]
 
 
-def _get(v: Column, key: str) -> Column:
-    return F.try_variant_get(v, f"$['{key}']", "variant")
+PRODUCT_FIELDS: Fields = {
+    "id": LONG, "title": TEXT, "status": TEXT, "created_at": TEXT, "updated_at": TEXT, "published_at": TEXT,
+    "variants": ("array<struct<id:bigint,price:string>>", _variants)}
+LOCATION_FIELDS: Fields = {
+    "id": LONG, "name": TEXT, "country": TEXT, "country_code": TEXT, "city": TEXT, "created_at": TEXT, "updated_at": TEXT}
+COLLECTION_FIELDS: Fields = {
+    "id": LONG, "title": TEXT, "handle": TEXT, "published_scope": TEXT, "updated_at": TEXT, "published_at": TEXT}
+CUSTOMER_FIELDS: Fields = {"id": LONG, "email": TEXT, "first_name": TEXT, "last_name": TEXT, "created_at": TEXT}
+ORDER_FIELDS: Fields = {"id": LONG, "email": TEXT, "created_at": TEXT, "total_price": ANY, "currency": ANY}
+LINE_FIELDS: Fields = {"id": LONG, "line_items": ("array<struct<product_id:bigint,quantity:bigint>>", _order_lines)}
 
 
-def typed_products(files: DataFrame) -> DataFrame:
-    """One typed product record per array element, ``record_pos`` its index; unknown keys ignored.
-
-    A record that no variant can hold is read from its text.
-    """
-    both = F.arrays_zip(elements(F.col("doc")).alias("e"), F.col("info.elements").alias("text"))
-    df = files.select(F.col("path").alias("source_path"), F.posexplode(both).alias("record_pos", "both"))
-    df = df.select("source_path", "record_pos", F.col("both.e").alias("e"), written_prices(F.col("both.text")).alias("written"),
-                   read_products(F.when(F.col("both.e").isNull(), F.col("both.text"))).alias("plain"))
-    is_obj = kind(F.col("e")) == "object"
-
-    def field(key: str, fn) -> Column:
-        return F.when(is_obj, fn(_get(F.col("e"), key)))
-
-    raw_variants = F.when(is_obj, F.try_variant_get(F.col("e"), "$['variants']", "array<variant>"))
-    variants = F.transform(raw_variants, lambda x, i: F.when(
-        kind(x) == "object",
-        F.struct(json_long(_get(x, "id")).alias("id"), json_scalar_text(
-            _get(x, "price"), F.get(F.col("written"), i)).alias("price")),
-    ))
-    variants = variants.cast("array<struct<id:bigint,price:string>>")
-    texts = ["title", "status", "created_at", "updated_at", "published_at"]
-    return df.select(
-        "source_path",
-        F.col("record_pos").cast("int"),
-        F.coalesce(field("id", json_long), "plain.id").alias("id"),
-        *[F.coalesce(field(k, json_text), f"plain.{k}").alias(k) for k in texts],
-        F.coalesce(variants, "plain.variants").alias("variants"),
-    )
-
-
-def json_any(v: Column) -> Column:
-    """A JSON string as given, any other value as JSON text, NULL for a JSON null."""
-    k = kind(v)
-    return F.when(k == "string", F.try_variant_get(v, "$", "string")).when(k != "null", F.to_json(v))
-
-
-def typed_records(files: DataFrame, fields: dict[str, str], keep_empty: bool = False) -> DataFrame:
-    """One typed record per array element: ``fields`` maps key to 'long', 'string' or 'any'.
+def exploded_records(files: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """source_path, record_pos and text of every element of the files' arrays.
 
     With ``keep_empty`` a file without elements gives one row whose ``record_pos`` is NULL.
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    df = files.select(F.col("path").alias("source_path"), explode(elements(F.col("doc"))).alias("record_pos", "e"))
-    is_obj = kind(F.col("e")) == "object"
-    conv = {"long": json_long, "string": json_text, "any": json_any}
-    return df.select(
-        "source_path",
-        F.col("record_pos").cast("int"),
-        *[F.when(is_obj, conv[t](_get(F.col("e"), k))).alias(k) for k, t in fields.items()],
-    )
-
-
-LOCATION_FIELDS = {"id": "long", "name": "string", "country": "string", "country_code": "string", "city": "string",
-                   "created_at": "string", "updated_at": "string"}
-COLLECTION_FIELDS = {"id": "long", "title": "string", "handle": "string", "published_scope": "string",
-                     "updated_at": "string", "published_at": "string"}
-CUSTOMER_FIELDS = {"id": "long", "email": "string", "first_name": "string", "last_name": "string", "created_at": "string"}
-ORDER_FIELDS = {"id": "long", "email": "string", "created_at": "string", "total_price": "any", "currency": "any"}
+    return files.select(F.col("path").alias("source_path"), explode(element_texts("body")).alias("record_pos", "text"))
+
+
+def typed_records(files: DataFrame, fields: Fields, keep_empty: bool = False) -> DataFrame:
+    """One typed record per array element, ``record_pos`` its index; unknown keys are ignored."""
+    rows = exploded_records(files, keep_empty)
+    return rows.select("source_path", "record_pos", read_records(F.col("text"), fields).alias("r")).select("source_path", "record_pos", "r.*")
+
+
+def typed_products(files: DataFrame) -> DataFrame:
+    return typed_records(files, PRODUCT_FIELDS)

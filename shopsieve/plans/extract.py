@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsieve.config import RunContext, work_dir
-from shopsieve.functions.jsontext import first_key, next_link, open_envelopes, written_ids
+from shopsieve.functions.jsontext import next_link, open_envelopes, read_records
 from shopsieve.operators.chains import reach_from_start
-from shopsieve.operators.records import json_long
+from shopsieve.operators.records import LONG
 from shopsieve.sources.files import write_arrays
 from shopsieve.sources.tables import read_table
 
@@ -24,20 +24,14 @@ START_SUFFIX = "?limit=250"
 
 
 def envelope(pages: DataFrame) -> DataFrame:
-    """Add the body's envelope key and the texts of the records under it (``records``, array<string>).
-
-    Records are read one by one, so one that no variant can hold does not hide the others of its page.
-    """
-    df = pages.withColumn("opened", open_envelopes(F.col("body")))
-    is_obj = F.col("opened.is_object")
-    return df.withColumns({"is_object": is_obj, "envelope_key": F.when(is_obj, first_key(F.col("body"))), "records": F.col("opened.records")})
+    """Add whether the body is an object, its envelope key and the texts of the records under it (``records``)."""
+    return pages.withColumn("opened", open_envelopes("body")).select("*", "opened.*").drop("opened")
 
 
 def unwrap_page_envelope(spark: SparkSession, root: str) -> DataFrame:
-    df = envelope(read_table(spark, root, "api_pages")).filter(F.col("is_object"))
-    return df.select("request_id", "envelope_key", F.size("records").cast("int").alias("record_count")).withColumn(
-        "record_count", F.when(F.col("record_count") >= 0, F.col("record_count"))
-    )
+    """The first key of every response that is an object, and the number of records in the array under it."""
+    df = envelope(read_table(spark, root, "api_pages").select("request_id", "body")).filter("is_object")
+    return df.select("request_id", "envelope_key", F.when(F.col("records").isNotNull(), F.size("records")).alias("record_count"))
 
 
 def parse_next_link(spark: SparkSession, root: str) -> DataFrame:
@@ -116,15 +110,10 @@ def extracted_records(pages: DataFrame, checkpoint: bool = True) -> DataFrame:
 
 
 def records_of(pages: DataFrame, reached: DataFrame, runs: DataFrame) -> DataFrame:
-    """Records of the reached pages of the given runs; one that no variant can hold keeps the text it came with."""
+    """Records of the reached pages of the given runs, with the text they came with."""
     rows = envelope(with_bodies(reached.join(runs, RUN, "left_semi"), pages))
-    rows = rows.select(*RUN, "page_number", F.posexplode("records").alias("record_index", "text"))
-    rows = rows.withColumn("held", F.try_parse_json("text"))
-    read = written_ids(F.when(F.col("held").isNull(), F.col("text")))
-    return rows.select(
-        *RUN, "page_number", "record_index",
-        F.coalesce(json_long(F.try_variant_get("held", "$['id']", "variant")), read).alias("id"),
-        F.coalesce(F.to_json("held"), "text").alias("record"))
+    rows = rows.select(*RUN, "page_number", F.posexplode("records").alias("record_index", "record"))
+    return rows.withColumn("id", read_records(F.col("record"), {"id": LONG})["id"])
 
 
 def extract_shop_entities(spark: SparkSession, root: str) -> DataFrame:

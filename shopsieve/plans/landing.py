@@ -1,8 +1,7 @@
 """Jobs over the landing area: listing, well-formedness, schema checks, gate, triage and reports.
 
 Each takes (spark, tables_dir) and returns a DataFrame. The landing area is read
-as one row per listed file (``landed_files``); ``shopsieve.sources.files`` builds
-the same table from a real folder.
+as one row per listed file (``landed_files``); ``landing_folder`` sorts a real folder.
 """
 
 from __future__ import annotations
@@ -11,11 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsieve.config import RunContext, work_dir
+from shopsieve.functions.jsontext import element_column, record_keys
 from shopsieve.functions.text import file_entity, last_segment, path_segment, snapshot_time
 from shopsieve.operators import gate as G
-from shopsieve.operators.jsonschema import entity_predicate, kind
 from shopsieve.operators.records import (
-    COLLECTION_FIELDS, CUSTOMER_FIELDS, LOCATION_FIELDS, ORDER_FIELDS, json_long, typed_products, typed_records)
+    COLLECTION_FIELDS, CUSTOMER_FIELDS, LINE_FIELDS, LOCATION_FIELDS, ORDER_FIELDS, Fields, exploded_records,
+    typed_products, typed_records)
 from shopsieve.plans import cleanse as C
 from shopsieve.plans.outputs import run_path, write_cleanse, write_json
 from shopsieve.sources.files import write_bodies
@@ -77,17 +77,16 @@ def check_top_level_array(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _array_files(spark: SparkSession, root: str) -> DataFrame:
-    df = G.with_file_info(_files(spark, root).filter(G.not_marker(F.col("path")) & F.col("body").isNotNull()))
-    return df.filter(G.is_array(F.col("info")))
+def _readable(spark: SparkSession, root: str) -> DataFrame:
+    return _files(spark, root).filter(G.not_marker(F.col("path")) & F.col("body").isNotNull())
 
 
 def validate_records_schema(spark: SparkSession, root: str) -> DataFrame:
-    schemas = _schemas(spark, root)
-    df = _array_files(spark, root).filter(F.col("entity").isin(list(schemas)))
-    df = df.select("path", "entity", F.posexplode(G.elements(F.col("doc"))).alias("element_index", "e"))
-    valid = F.coalesce(entity_predicate(schemas, F.col("entity"), F.col("e")), F.lit(False))
-    return df.select("path", F.col("element_index").cast("int"), valid.alias("valid"))
+    """Whether each record of the files of known entities satisfies its entity's schema."""
+    problems = G.schema_problems(_schemas(spark, root))
+    files = G.with_names(_readable(spark, root)).filter(F.col("entity").isin(list(problems)))
+    valid = G.element_verdicts(F.col("entity"), F.col("body"), problems)
+    return files.select("path", F.posexplode(valid).alias("element_index", "valid"))
 
 
 def unreadable_files(spark: SparkSession, root: str) -> DataFrame:
@@ -95,15 +94,16 @@ def unreadable_files(spark: SparkSession, root: str) -> DataFrame:
     return df.select("path", path_segment(F.col("path"), 3).alias("zone"), "size_bytes")
 
 
-def _misses_variants() -> Column:
-    """True for a product file with elements of which none has the key variants."""
-    has_key = F.exists(G.elements(F.col("doc")), lambda x: F.try_variant_get(x, "$['variants']", "variant").isNotNull())
-    return (F.size(F.col("doc")) > 0) & ~F.coalesce(has_key, F.lit(True))
+def _misses_variants(body: Column) -> Column:
+    """True for an array with elements of which none is an object with the key variants; NULL for an empty or no array."""
+    has_key = element_column("boolean", lambda e: isinstance(e, dict) and "variants" in e, body)
+    return F.when(F.size(has_key) > 0, ~F.array_contains(has_key, True))
 
 
 def product_files_missing_variants(spark: SparkSession, root: str) -> DataFrame:
-    df = _array_files(spark, root).filter((F.col("entity") == "products") & (F.col("info").getField("size") > 0))
-    return df.select("path", _misses_variants().alias("missing_variants"))
+    """Product files with records, and whether none of these has variants."""
+    files = _readable(spark, root).filter(file_entity(F.col("path")) == "products")
+    return files.select("path", _misses_variants(F.col("body")).alias("missing_variants")).filter("missing_variants IS NOT NULL")
 
 
 def pending_entities(spark: SparkSession, root: str) -> DataFrame:
@@ -127,55 +127,56 @@ def ingest_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _route(spark: SparkSession, root: str, verdicts: DataFrame, name: str, out: str, run: RunContext) -> DataFrame:
-    """Store verdicts (path, dest_path, ...) as a manifest and copy bodies unchanged to their destinations.
+def _route(verdicts: DataFrame, name: str, out: str, run: RunContext) -> DataFrame:
+    """Copy each body unchanged to ``dest_path`` below the zones folder, and store the verdicts as a manifest.
 
-    Returns the stored verdicts. They hold no bodies, so these are read again only for the copies.
+    Both happen as the rows pass by, so that no body goes through a shuffle. Returns the stored verdicts.
     """
     path = run_path(out, "manifests", name, run)
-    verdicts.write.mode("overwrite").parquet(path)
-    stored = spark.read.schema(verdicts.schema).parquet(path)
-    moved = stored.filter("dest_path IS NOT NULL AND dest_path != path").select("path", "dest_path")
-    bodies = _files(spark, root).select("path", "body").join(moved, "path")
-    write_json(write_bodies(bodies, f"{out}/zones"), run_path(out, "manifests", f"{name}_copies", run))
-    return stored
+    write_bodies(verdicts, f"{out}/zones").write.mode("overwrite").parquet(path)
+    return verdicts.sparkSession.read.schema(verdicts.drop("body").schema).parquet(path)
 
 
 def gate_incoming_files(spark: SparkSession, root: str, out_root: str | None = None, run: RunContext | None = None) -> DataFrame:
     """Verdict on every incoming file; bodies are copied to the zones they belong to."""
-    verdicts = G.judge_incoming(_files(spark, root), _schemas(spark, root)).select(*GATE_COLUMNS)
-    return _route(spark, root, verdicts, "gate", out_root or work_dir(spark, "runs"), run or RunContext())
+    verdicts = G.judge_incoming(_files(spark, root), _schemas(spark, root)).select(*GATE_COLUMNS, "body")
+    return _route(verdicts, "gate", out_root or work_dir(spark, "runs"), run or RunContext())
 
 
 def triage_failed_files(spark: SparkSession, root: str, out_root: str | None = None, run: RunContext | None = None) -> DataFrame:
     """Second verdict on every failed file; malformed ones are copied to failed-again."""
-    verdicts = G.triage_failed(_files(spark, root)).select("path", "entity", "outcome", "dest_path", "cleansable")
-    return _route(spark, root, verdicts, "triage", out_root or work_dir(spark, "runs"), run or RunContext())
+    verdicts = G.triage_failed(_files(spark, root)).select("path", "entity", "outcome", "dest_path", "cleansable", "body")
+    return _route(verdicts, "triage", out_root or work_dir(spark, "runs"), run or RunContext())
 
 
-def gate_flattened_products(spark: SparkSession, root: str) -> DataFrame:
-    schemas = _schemas(spark, root)
-    out = G.judge_flattened_products(_files(spark, root), schemas["flat_products"])
-    return out.select("path", "zone", "reason_code", F.col("bad_index").cast("int"), "message")
+def gate_flattened_products(spark: SparkSession, root: str, out_root: str | None = None, run: RunContext | None = None) -> DataFrame:
+    """Verdict on incoming product files by their flattened records.
+
+    Bodies are copied to their zones, and the flat records of the files that pass are cleansed.
+    """
+    run, out = run or RunContext(), out_root or work_dir(spark, "runs")
+    verdicts = G.judge_flattened_products(_files(spark, root), _schemas(spark, root)["flat_products"])
+    stored = _route(verdicts.select(*GATE_COLUMNS, "body"), "flat_gate", out, run)
+    passed = _files(spark, root).join(stored.filter("zone = 'processed'").select("path"), "path", "left_semi")
+    write_cleanse(C.FLATTENED.labeller(typed_products(passed)), C.FLATTENED, passed.select(F.col("path").alias("source_path")), run, out)
+    return stored.select("path", "zone", "reason_code", "bad_index", "message")
 
 
 def parse_landed_products(spark: SparkSession, root: str) -> DataFrame:
+    """Typed records of the product files in the failed zone."""
     name = last_segment(F.col("path"))
-    df = _array_files(spark, root).filter(
-        (F.col("zone") == "failed") & name.startswith("products") & name.endswith(".json")
-    )
-    return typed_products(df)
+    return typed_products(_readable(spark, root).filter(
+        (path_segment(F.col("path"), 3) == "failed") & name.startswith("products") & name.endswith(".json")))
 
 
-def _cleanse_landed(spark: SparkSession, root: str, spec: C.EntitySpec, fields: dict[str, str], run: RunContext | None,
+def _cleanse_landed(spark: SparkSession, root: str, spec: C.EntitySpec, fields: Fields, run: RunContext | None,
                     out_root: str | None) -> DataFrame:
     """Cleanse the records of an entity's landed files of every zone; each body is parsed once."""
     run, out = run or RunContext(), out_root or work_dir(spark, "runs")
     name = last_segment(F.col("path"))
-    files = _files(spark, root).filter(name.startswith(spec.entity) & name.endswith(".json") & F.col("body").isNotNull())
-    files = G.with_file_info(files).filter(G.is_array(F.col("info")))
+    files = _readable(spark, root).filter(name.startswith(spec.entity) & name.endswith(".json"))
     path = run_path(out, "records", spec.entity, run)
-    typed_records(files, fields, keep_empty=True).write.mode("overwrite").parquet(path)
+    typed_records(G.array_files(files), fields, keep_empty=True).write.mode("overwrite").parquet(path)
     records = spark.read.parquet(path)
     return write_cleanse(spec.labeller(records.filter("record_pos IS NOT NULL")), spec, records, run, out)[0]
 
@@ -194,35 +195,25 @@ def cleanse_orders(spark: SparkSession, root: str, run: RunContext | None = None
 
 def orders_of_unknown_products(spark: SparkSession, root: str) -> DataFrame:
     """Products that landed orders refer to but no product record carries, with the orders and files concerned."""
-    def field(v: Column, key: str, read) -> Column:
-        return F.when(kind(v) == "object", read(F.try_variant_get(v, f"$['{key}']", "variant")))
-
-    orders = _array_files(spark, root).filter("entity = 'orders'").select("path", F.explode(G.elements(F.col("doc"))).alias("e"))
-    lines = F.when(kind(F.col("e")) == "object", F.try_variant_get(F.col("e"), "$['line_items']", "array<variant>"))
-    found = orders.select("path", field(F.col("e"), "id", json_long).alias("order_id"), F.explode(lines).alias("line"))
-    found = found.select("path", "order_id", field(F.col("line"), "product_id", json_long).alias("product_id"))
+    orders = typed_records(_readable(spark, root).filter(file_entity(F.col("path")) == "orders"), LINE_FIELDS)
+    found = orders.select("source_path", F.col("id").alias("order_id"), F.explode("line_items.product_id").alias("product_id"))
     known = read_table(spark, root, "product_records").select("id").union(
         read_table(spark, root, "flat_records").select("product_id")).distinct()
     found = found.filter("product_id IS NOT NULL").distinct().join(known, F.col("product_id") == F.col("id"), "left_anti")
     return found.groupBy("product_id").agg(
-        F.count_distinct("order_id").alias("orders"), F.count_distinct("path").alias("files"))
+        F.count_distinct("order_id").alias("orders"), F.count_distinct("source_path").alias("files"))
 
 
 def schema_drift_keys(spark: SparkSession, root: str) -> DataFrame:
-    schemas = _schemas(spark, root)
-    df = _array_files(spark, root).filter(F.col("entity").isin(list(schemas)))
-    df = df.select("path", "entity", F.posexplode(G.elements(F.col("doc"))).alias("pos", "e"))
-    keys = F.map_keys(F.try_variant_get(F.col("e"), "$", "map<string,variant>"))
-    df = df.select("path", "entity", "pos", F.explode(keys).alias("key_name"))
-    declared = F.create_map(*[
-        x for ent, sch in sorted(schemas.items())
-        for x in (F.lit(ent), F.array(*[F.lit(k) for k in sorted(sch.get("properties", {}))]).cast("array<string>"))
-    ])
-    df = df.filter(~F.coalesce(F.array_contains(F.element_at(declared, F.col("entity")), F.col("key_name")), F.lit(False)))
-    per_file = df.groupBy("entity", "key_name", "path").agg(F.count(F.lit(1)).alias("n"))
-    return per_file.groupBy("entity", "key_name").agg(
-        F.count(F.lit(1)).alias("files"), F.sum("n").cast("bigint").alias("elements")
-    )
+    """Keys of landed records that the schema of their entity does not declare, with the files and records that have them."""
+    declared = {entity: sorted(schema.get("properties", {})) for entity, schema in _schemas(spark, root).items()}
+    names = spark.createDataFrame(list(declared.items()), "entity string, declared array<string>")
+    files = _readable(spark, root).withColumn("entity", file_entity(F.col("path"))).filter(F.col("entity").isin(list(declared)))
+    keys = exploded_records(files).select("source_path", F.explode(record_keys("text")).alias("key_name"))
+    per_file = keys.groupBy("source_path", "key_name").agg(F.count(F.lit(1)).alias("n"))
+    per_file = per_file.withColumn("entity", file_entity(F.col("source_path"))).join(F.broadcast(names), "entity")
+    return per_file.filter(~F.array_contains("declared", F.col("key_name"))).groupBy("entity", "key_name").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("n").cast("bigint").alias("elements"))
 
 
 def late_file_report(spark: SparkSession, root: str) -> DataFrame:
@@ -245,19 +236,24 @@ def shop_entity_freshness(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _recovery_plan(spark: SparkSession, root: str, failed_now: DataFrame) -> DataFrame:
-    """(path, entity, outcome) of every readable file that failed, in this run (``failed_now``: path) or earlier."""
-    files = _files(spark, root).filter(G.not_marker(F.col("path")) & F.col("body").isNotNull())
+    """(path, entity, outcome) of every readable file that failed, in this run (``failed_now``: path) or earlier.
+
+    Malformed bodies are copied to failed-again as they pass by.
+    """
+    files = _readable(spark, root)
     earlier = files.filter(path_segment(F.col("path"), 3) == "failed").select("path")
     df = G.with_file_info(files.join(earlier.union(failed_now.select("path")), "path", "left_semi"))
     usable = (
         F.col("file_name").startswith(F.col("entity")) & F.col("file_name").endswith(".json")
-        & G.is_array(F.col("info")) & ~((F.col("entity") == "products") & _misses_variants())
+        & G.is_array(F.col("info")) & ~((F.col("entity") == "products") & F.coalesce(_misses_variants(F.col("body")), F.lit(False)))
     )
-    return df.select("path", "entity", (
+    df = df.withColumn("outcome", (
         F.when(~F.col("info").getField("wellformed"), F.lit("failed-again"))
         .when(~F.coalesce(F.col("entity").isin(G.CLEANSED_ENTITIES), F.lit(False)), F.lit("no_job"))
         .when(F.coalesce(usable, F.lit(False)), F.lit("cleansed")).otherwise(F.lit("skipped"))
-    ).alias("outcome"))
+    ))
+    again = F.regexp_replace("path", "^([^/]*/[^/]*)/[^/]*/", "$1/failed-again/")
+    return df.select("path", "entity", "outcome", F.when(F.col("outcome") == "failed-again", again).alias("dest_path"), "body")
 
 
 def _recover(spark: SparkSession, root: str, failed_now: DataFrame, out: str, run: RunContext) -> DataFrame:
@@ -265,13 +261,8 @@ def _recover(spark: SparkSession, root: str, failed_now: DataFrame, out: str, ru
 
     The plan is stored without bodies, and each entity's cleanse reads only the bodies of its own files.
     """
-    path = run_path(out, "manifests", "recovery", run)
-    _recovery_plan(spark, root, failed_now).write.mode("overwrite").parquet(path)
-    plan = spark.read.parquet(path)
+    plan = _route(_recovery_plan(spark, root, failed_now), "recovery", out, run)
     files = _files(spark, root)
-    again = files.join(plan.filter("outcome = 'failed-again'").select("path"), "path", "left_semi")
-    copies = again.select("body", F.regexp_replace("path", "^([^/]*/[^/]*)/[^/]*/", "$1/failed-again/").alias("dest_path"))
-    write_json(write_bodies(copies, f"{out}/zones"), run_path(out, "manifests", "failed_again", run))
     readers = {
         C.PRODUCTS: typed_products,
         C.LOCATIONS: lambda df: typed_records(df, LOCATION_FIELDS),
@@ -281,7 +272,7 @@ def _recover(spark: SparkSession, root: str, failed_now: DataFrame, out: str, ru
     for spec, read in readers.items():
         chosen = plan.filter((F.col("outcome") == "cleansed") & (F.col("entity") == spec.entity)).select("path")
         typed = run_path(out, "records", spec.entity, run)
-        read(G.with_file_info(files.join(chosen, "path", "left_semi"))).write.mode("overwrite").parquet(typed)
+        read(files.join(chosen, "path", "left_semi")).write.mode("overwrite").parquet(typed)
         records = spark.read.parquet(typed)
         _, log = write_cleanse(spec.labeller(records), spec, chosen.withColumnRenamed("path", "source_path"), run, out)
         counts.append(log.select(F.col("source_path").alias("path"), F.col("records_total").alias("labelled_rows")))

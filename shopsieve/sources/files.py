@@ -4,31 +4,41 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import groupby
 
 import pandas as pd
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
-def list_landed_files(spark: SparkSession, root: str) -> DataFrame:
-    """One row per file under ``root``: relative path, size, modification time and text body.
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """path (below ``root``), size_bytes and modified_at of every file in a folder, files without content included.
 
-    Uses the binary-file source (no parsing, executors read the bytes); unreadable
-    files are skipped by the reader and can be named by anti-joining a listing.
+    The two upper levels are listed here, everything below them by the executors, one folder at a time.
     """
-    df = (
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("ignoreCorruptFiles", "true")
-        .load(root)
-    )
-    prefix = root.rstrip("/") + "/"
-    rel = F.regexp_replace(F.col("path"), r"^.*?" + prefix.replace(".", r"\.").lstrip("/"), "")
-    return df.select(
-        rel.alias("path"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.col("content").cast("string").alias("body"),
-    )
+    store, base = open_store(root)
+    upper = store.get_file_info(fs.FileSelector(base))
+    upper += [f for folder in upper if folder.type == fs.FileType.Directory for f in store.get_file_info(fs.FileSelector(folder.path))]
+    depth = base.count("/") + 2
+    starts = [(f.path, f.type == fs.FileType.Directory) for f in upper if f.path.count("/") == depth or f.type != fs.FileType.Directory]
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, _ = open_store(root)
+        for batch in batches:
+            for path, is_folder in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                found = store.get_file_info(fs.FileSelector(path, recursive=True)) if is_folder else [store.get_file_info(path)]
+                files = [f for f in found if f.type == fs.FileType.File]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([f.path[len(base) + 1:] for f in files], pa.string()), pa.array([f.size for f in files], pa.int64()),
+                    pa.array([f.mtime_ns // 1000 for f in files], pa.int64())], ["path", "size_bytes", "modified"])
+
+    folders = spark.createDataFrame(starts, "path string, is_folder boolean").repartition(spark.sparkContext.defaultParallelism)
+    listed = folders.mapInArrow(expand, "path string, size_bytes bigint, modified bigint")
+    return listed.select("path", "size_bytes", F.timestamp_micros("modified").alias("modified_at"))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -37,33 +47,38 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
-def write_bodies(files: DataFrame, root: str, path_col: str = "dest_path", body_col: str = "body") -> DataFrame:
-    """Write each body unchanged to ``<root>/<path>`` from the executors; returns (path, bytes_written).
+def open_store(root: str) -> tuple[fs.FileSystem, str]:
+    """The file system that a folder lies on, and the folder's path there."""
+    return fs.FileSystem.from_uri(root.rstrip("/"))
 
-    A file is written to a temporary name beside its target and renamed, so a
-    reader never sees half a file; a re-run overwrites with the same bytes.
+
+@contextmanager
+def new_file(store: fs.FileSystem, target: str) -> Iterator[fs.NativeFile]:
+    """A stream to a file that takes its name only once it is complete, so that readers never see half of it."""
+    store.create_dir(target.rsplit("/", 1)[0], recursive=True)
+    part = f"{target}.{uuid.uuid4().hex}.partial"
+    with store.open_output_stream(part) as out:
+        yield out
+    store.move(part, target)
+
+
+def write_bodies(files: DataFrame, root: str) -> DataFrame:
+    """Write each ``body`` unchanged to ``<root>/<dest_path>`` as rows pass by; returns all columns but the body.
+
+    Rows without a destination or a body pass as they are. A repeated task writes the same bytes again.
     """
-    base = root.rstrip("/")
+    kept = [f for f in files.schema.fields if f.name != "body"]
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs
-
-        filesystem, base_path = fs.FileSystem.from_uri(base if "://" in base else "file://" + base)
-        for pdf in batches:
-            sizes = []
-            for rel, body in zip(pdf[path_col], pdf[body_col]):
-                data = body.encode("utf-8")
-                target = f"{base_path}/{rel}"
-                filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
-                tmp = f"{target}.{uuid.uuid4().hex}.partial"
-                with filesystem.open_output_stream(tmp) as out:
-                    out.write(data)
-                filesystem.move(tmp, target)
-                sizes.append(len(data))
-            yield pd.DataFrame({"path": pdf[path_col], "bytes_written": pd.Series(sizes, dtype="int64")})
-
-    todo = files.filter(F.col(path_col).isNotNull() & F.col(body_col).isNotNull()).select(path_col, body_col)
-    return todo.mapInPandas(write, "path string, bytes_written bigint")
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = open_store(root)
+        for batch in batches:
+            for path, body in zip(batch.column("dest_path").to_pylist(), batch.column("body"), strict=True):
+                if path is not None and body.is_valid:
+                    with new_file(store, f"{base}/{path}") as out:
+                        out.write(body.as_buffer())
+            yield batch.select([f.name for f in kept])
+
+    return files.mapInArrow(write, StructType(kept))
 
 
 def write_arrays(records: DataFrame, root: str) -> DataFrame:
@@ -72,24 +87,16 @@ def write_arrays(records: DataFrame, root: str) -> DataFrame:
     ``records`` has (path, record) with the rows of each path together in one partition, in the order of the file.
     A file is written beside its target and renamed when it is complete, so a repeated task does no harm.
     """
-    base = root.rstrip("/")
-
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs
-
-        filesystem, base_path = fs.FileSystem.from_uri(base if "://" in base else "file://" + base)
+        store, base = open_store(root)
         rows = ((p, r) for batch in batches for p, r in zip(batch["path"], batch["record"], strict=True))
         for path, own in groupby(rows, key=lambda row: row[0]):
-            target = f"{base_path}/{path}"
-            filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
-            part = f"{target}.{uuid.uuid4().hex}.partial"
-            with filesystem.open_output_stream(part) as out:
+            with new_file(store, f"{base}/{path}") as out:
                 before = b"["
                 for _, record in own:
                     out.write(before + record.encode("utf-8"))
                     before = b",\n"
                 out.write(b"]")
-            filesystem.move(part, target)
             yield pd.DataFrame({"path": [path]})
 
     return records.mapInPandas(write, "path string")

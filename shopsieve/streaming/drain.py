@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shopsieve.config import RunContext
 from shopsieve.operators import gate as G
 from shopsieve.plans import cleanse as C
+from shopsieve.sources.files import write_bodies
 from shopsieve.sources.tables import SCHEMAS
 
 BatchOutputs = Callable[[DataFrame, int], dict[str, DataFrame]]
@@ -92,10 +93,10 @@ def product_outputs(run: RunContext) -> BatchOutputs:
     return outputs
 
 
-def gate_outputs(schemas: dict[str, dict]) -> BatchOutputs:
+def gate_outputs(schemas: dict[str, dict], zones: str) -> BatchOutputs:
+    """Verdicts of each batch. Bodies are copied to their destination below ``zones`` as the verdicts are written."""
     def outputs(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        verdicts = G.judge_incoming(batch, schemas)
-        return {"manifest": verdicts.drop("info", "doc")}
+        return {"manifest": write_bodies(G.judge_incoming(batch, schemas), zones)}
     return outputs
 
 

@@ -19,17 +19,20 @@ def _files(spark, rows):
         {"size_bytes": F.lit(1).cast("bigint"), "modified_at": F.lit(None).cast("timestamp_ntz")})
 
 
-def test_values_too_large_for_a_variant_fail_their_schema(spark):
+def test_very_long_values_are_judged_like_others(spark):
     schemas = {"locations": {"type": "object", "required": ["id"], "properties": {"id": {"type": "integer"}}}}
     path = "shops/s/incoming/locations_2026-09-0{}T00-00-00.json"
     files = _files(spark, [
         (path.format(1), '[{"id":"x"},{"id":' + "1" * 1100 + "}]"),
-        (path.format(2), '[{"id":1},{"id":' + "1" * 1100 + "}]"),
+        (path.format(2), '[{"id":1},{"id":' + "1" * 1100 + ".5}]"),
+        (path.format(5), '[{"id":1},{"id":' + "1" * 1100 + "}]"),
         (path.format(3), json.dumps([{"id": "x", "note": "n" * (20 << 20)}])),
+        (path.format(4), '[{"id":1,"other":' + "1" * 1100 + ',"deep":' + "[" * 5000 + "]" * 5000 + "}]"),
         ("shops/s/incoming/notes.json", "[]")])
     got = {r.path: (r.zone, r.reason_code, r.bad_index) for r in judge_incoming(files, schemas).select("path", "zone", "reason_code", "bad_index").collect()}
     assert got == {
         path.format(1): ("failed", "schema", 0), path.format(2): ("failed", "schema", 1), path.format(3): ("failed", "schema", 0),
+        path.format(4): ("processed", None, None), path.format(5): ("processed", None, None),
         "shops/s/incoming/notes.json": ("failed", "unknown_entity", None)}
 
 
@@ -78,7 +81,7 @@ def test_lag_ignores_the_session_time_zone(spark, scratch):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def test_product_that_no_variant_can_hold(spark):
+def test_product_with_a_very_long_number(spark):
     body = '[{"id": 7, "title": "T", "created_at": "2026-09-01", "n": %s, "variants": [{"id": 8, "price": 12.50}, {"id": "9", "price": "3"}, 1]}, 5]' % ("9" * 1100)
     files = spark.createDataFrame([("shops/s/incoming/products_1.json", body)], "path string, body string")
     first, second = typed_products(with_file_info(files)).orderBy("record_pos").collect()

@@ -8,7 +8,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from shopsieve.functions.jsontext import inspect_body
+from shopsieve.functions.jsontext import inspect_body, open_envelope, read_value
 from shopsieve.operators.gate import judge_incoming, triage_failed
 from shopsieve.operators.jsonschema import compile_schema
 
@@ -16,7 +16,8 @@ from shopsieve.operators.jsonschema import compile_schema
 @pytest.mark.parametrize("body,ok,kind", [
     ("[]", True, "array"), ('  [{"a":1}]\n', True, "array"), ('{"a":1,"a":2}', True, "object"),
     ("[NaN, Infinity, -Infinity]", True, "array"), ("﻿[1]", False, None), ("", False, None),
-    ("[1] junk", False, None), ("{'a': 1}", False, None), ('[{"id":3,', False, None), (" [1]", False, None),
+    ("[" * 20_000 + "]" * 20_000, True, "array"), ('{"a":' * 20_000 + "1" + "}" * 20_000, True, "object"), ("[" * 20_000, False, None),
+    ("[" + "1" * 5000 + "]", True, "array"), ("[1] junk", False, None), ("{'a': 1}", False, None), ('[{"id":3,', False, None), (" [1]", False, None),
 ])
 def test_inspect_body(body, ok, kind):
     wellformed, k, *_ = inspect_body(body)
@@ -24,6 +25,14 @@ def test_inspect_body(body, ok, kind):
     assert k == kind
 
 
+@pytest.mark.parametrize("body,found", [
+    ('{"a\\u0062": [1, {"x": 2.50}], "b": 3}', (True, "ab", ["1", '{"x": 2.50}'])), ('{"": []}', (True, "", [])), ("{}", (True, None, None)),
+    ('{"a": [1], "a": [2, 3]}', (True, "a", ["2", "3"])), ('{"a": "no", "b": [1]}', (True, "a", None)), ('{"a": [1],}', (False, None, None)),
+    ('{"%s": [1]}' % ("k" * 20_000), (True, "k" * 20_000, ["1"])), ("[1]", (False, None, None)), (None, (False, None, None))])
+def test_envelopes(body, found):
+    assert open_envelope(body) == found
+
+
 SCHEMA = {
     "type": "object", "required": ["id", "title"],
     "properties": {
@@ -45,12 +54,17 @@ CASES = [
 ]
 
 
-def test_compile_schema(spark):
-    pred = compile_schema(SCHEMA)
-    df = spark.createDataFrame([(json.dumps(v), ok) for v, ok in CASES], "j string, ok boolean")
-    got = df.select("j", "ok", pred(F.parse_json("j")).alias("v")).collect()
-    for r in got:
-        assert r.v == r.ok, r.j
+def test_compile_schema():
+    satisfied = compile_schema(SCHEMA)
+    for value, ok in CASES:
+        assert satisfied(read_value(json.dumps(value))[0]) == ok, value
+
+
+@pytest.mark.parametrize("number,whole", [
+    ("1", True), ("-1.0", True), ("1.5", False), ("1.25e1", False), ("1.25e2", True), ("100e-2", True), ("100e-3", False), ("0e-9", True),
+    ("NaN", False), ("-Infinity", False), ("9" * 5000, True), ("1e" + "9" * 5000, True), ("1e-" + "9" * 5000, False)])
+def test_integers_of_any_length(number, whole):
+    assert compile_schema({"type": "integer"})(read_value(number)[0]) == whole
 
 
 def test_unknown_keyword_raises():

@@ -114,3 +114,31 @@ def test_judged_files_are_copied_and_audited_rows_written(spark, scratch):
         rows = job(spark, scratch, out_dir=f"{scratch}/{job.__name__}").collect()
         written = spark.read.option("header", True).csv(f"{scratch}/{job.__name__}").collect()
         assert [tuple(r) for r in written] == [tuple(r) for r in rows] and written[0].record_ref == "a,1"
+
+
+def test_records_with_very_long_values_count_everywhere(spark, scratch):
+    long = "[%s]" % json.dumps({"id": 5, "email": "a@b.com", "total_price": "2", "line_items": [{"product_id": 6}], "N": 0}).replace("0}", "9" * 5000 + "}")
+    _land(spark, scratch, {"failed/customers_2026-09-01T00-00-01.json": long, "failed/orders_2026-09-01T00-00-01.json": long})
+    _save(spark, scratch, "entity_schemas", [("orders", '{"properties": {"id": {}, "email": {}, "line_items": {}}}', 1)])
+    for table in ("product_records", "flat_records"):
+        _save(spark, scratch, table, [])
+    assert [(r.id, r.reason) for r in landing.cleanse_customers(spark, scratch).collect()] == [(5, None)]
+    assert [(r.id, r.total_inr, r.reason) for r in landing.cleanse_orders(spark, scratch).collect()] == [(5, "2", None)]
+    assert [tuple(r) for r in landing.orders_of_unknown_products(spark, scratch).collect()] == [(6, 1, 1)]
+    assert sorted(tuple(r) for r in landing.schema_drift_keys(spark, scratch).collect()) == [("orders", "N", 1, 1), ("orders", "total_price", 1, 1)]
+
+
+def test_flattened_gate_copies_bodies_and_cleanses_what_passes(spark, scratch):
+    product = lambda **more: {"id": 1, "title": "T", "created_at": "2026-09-01", "variants": [{"id": 2, "price": 3.50}], **more}
+    _land(spark, scratch, {
+        "incoming/products_2026-09-01T00-00-01.json": [product(), product(variants=[{"price": "no"}])],
+        "incoming/products_2026-09-01T00-00-02.json": [product(), product(variants=[])],
+        "incoming/products_2026-09-01T00-00-03.json": [product(title=None)], "incoming/products_2026-09-01T00-00-04.json": {"a": 1}})
+    flat = {"required": ["product_id"], "properties": {"product_id": {"type": "integer"}, "title": {"type": "string"}, "email": {"type": "string"}}}
+    _save(spark, scratch, "entity_schemas", [("flat_products", json.dumps(flat), 1)])
+    run = RunContext(run_id="r")
+    got = landing.gate_flattened_products(spark, scratch, f"{scratch}/out", run).orderBy("path").collect()
+    assert [(r.zone, r.reason_code, r.bad_index) for r in got] == [
+        ("processed", None, None), ("failed", "no_price", 1), ("failed", "schema", 0), ("failed", "not_a_list", None)]
+    assert len(list(Path(f"{scratch}/out/zones/shops/s/failed").iterdir())) == 3
+    assert [count_written(spark, run_path(f"{scratch}/out", zone, "flattened_products", run)) for zone in ("processed", "invalid")] == [1, 1]
