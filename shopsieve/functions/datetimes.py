@@ -34,23 +34,19 @@ ISO_RE = (
     r"(?:[t ](\d{2}):(\d{2})(?::(\d{2})(?:\.\d+)?)?(?:z|[+-]\d{2}:\d{2})?)?$"
 )
 NUMERIC_RE = r"^(\d{1,2})[/-](\d{1,2})[/-](\d{4}|\d{2})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?$"
-MONTH_BEFORE_DAY_RE = NUMERIC_RE.replace(r"[/-](\d{1,2})[/-]", r"[/-](1[3-9]|[2-9]\d)[/-]")
 MONTH_WORDS = "|".join(sorted({m for m in MONTHS} | {m[:3] for m in MONTHS} | {"sept"}, key=len, reverse=True))
-_TIME_TAIL = r"(?:\s+at\s+(\d{1,2}):(\d{2})(?:\s*(am|pm))?)?"
+_TIME_TAIL = r"(?: at (\d{1,2}):(\d{2})(?: ?(am|pm))?)?"
 _MONTH_NAMES = "|".join(MONTHS)
-MONTH_FIRST_RE = rf"^(?:\S+\s+)*?({_MONTH_NAMES})\s+(\d{{1,2}}),\s+(\d{{4}}){_TIME_TAIL}$"
-DAY_FIRST_RE = rf"^(?:\S+\s+)*?(\d{{1,2}})\s+({_MONTH_NAMES})\s+(\d{{4}}){_TIME_TAIL}$"
-
-
-# Each accepted form and the order in which its groups give year, month, day, hour, minute, second and am or pm.
-_MARK = "\u0001"
-_FORMS = [
-    (ISO_RE, "$1,$2,$3,$4,$5,$6,"),
-    (MONTH_BEFORE_DAY_RE, "$3,$1,$2,$4,$5,$6,"),
-    (NUMERIC_RE, "$3,$2,$1,$4,$5,$6,"),
-    (MONTH_FIRST_RE, "$3,$1,$2,$4,$5,,$6"),
-    (DAY_FIRST_RE, "$3,$2,$1,$4,$5,,$6"),
-]
+MONTH_FIRST_RE = rf"^(?:\S+ )*?({_MONTH_NAMES}) (\d{{1,2}}), (\d{{4}}){_TIME_TAIL}$"
+DAY_FIRST_RE = rf"^(?:\S+ )*?(\d{{1,2}}) ({_MONTH_NAMES}) (\d{{4}}){_TIME_TAIL}$"
+# A date with a named month and a time has six words; one more can show that other words stand before it.
+NAMED_WORDS = 7
+
+# What a matched text becomes: a mark, then year, month, day, hour, minute, second and am or pm. With the numeric mark,
+# month and day change places if the month exceeds 12.
+_MARK, _NUMERIC_MARK = "\u0001", "\u0001n"
+# Letters and marks of the forms without month names.
+_NUMERIC_MARKS = "0123456789-/:.tz+ "
 
 
 def month_number(name: Column) -> Column:
@@ -67,12 +63,19 @@ def clean_text(raw: Column) -> Column:
 def date_parts(s: Column) -> Column:
     """Parts of a cleaned text as an array, NULL when it has none of the accepted forms.
 
-    Each form is one anchored replacement, which leaves other texts as they are. A mark tells what was replaced.
+    The characters of the text tell which form it can have, so most texts meet one expression. Of texts with words only
+    the last few can be a date, so a text of any length takes linear time.
     """
-    found = s
-    for pattern, order in _FORMS:
-        found = F.regexp_replace(found, pattern, f"{_MARK},{order}")
-    return F.when(found.startswith(_MARK) & ~s.startswith(_MARK), F.split(found, ","))
+    named = F.substring_index(F.regexp_replace(s, r"\s++", " "), " ", -NAMED_WORDS)
+    named = F.regexp_replace(named, MONTH_FIRST_RE, f"{_MARK},$3,$1,$2,$4,$5,,$6")
+    named = F.regexp_replace(named, DAY_FIRST_RE, f"{_MARK},$3,$2,$1,$4,$5,,$6")
+    found = (
+        F.when(F.translate(s, _NUMERIC_MARKS, "") != "", named)
+        .when(F.substring(s, 3, 1).between("0", "9") & F.substring(s, 2, 1).between("0", "9"),
+              F.regexp_replace(s, ISO_RE, f"{_MARK},$1,$2,$3,$4,$5,$6,"))
+        .otherwise(F.regexp_replace(s, NUMERIC_RE, f"{_NUMERIC_MARK},$3,$2,$1,$4,$5,$6,"))
+    )
+    return F.when(found.startswith(_MARK) & ~s.contains(_MARK), F.split(found, ","))
 
 
 def parts_to_timestamp(p: Column) -> Column:
@@ -80,11 +83,14 @@ def parts_to_timestamp(p: Column) -> Column:
     number = lambda i: F.get(p, F.lit(i)).try_cast("int")
     absent = lambda i: F.get(p, F.lit(i)) == ""
     year = number(1) + F.when(F.length(F.get(p, F.lit(1))) == 2, 2000).otherwise(0)
+    month_first = (F.get(p, F.lit(0)) == _NUMERIC_MARK) & (number(2) > 12)
+    month = F.when(month_first, number(3)).otherwise(month_number(F.get(p, F.lit(2))))
+    day = F.when(month_first, number(2)).otherwise(number(3))
     afternoon = F.when(F.get(p, F.lit(7)) == "pm", 12).otherwise(0)
     hour = F.when(absent(4), 0).when(absent(7), number(4)).when(number(4).between(1, 12), number(4) % 12 + afternoon)
     minute = F.when(absent(5), 0).otherwise(number(5))
     second = F.when(absent(6) | (number(6) < 60), 0)
-    return F.try_make_timestamp_ntz(year, month_number(F.get(p, F.lit(2))), number(3), hour, minute, second)
+    return F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
 
 
 def parse_datetime(raw: Column) -> Column:

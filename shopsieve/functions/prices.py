@@ -21,7 +21,7 @@ DEFAULT_USD_RATE = "82.5"
 PRICE_REMOVALS = ["₹", "rs.", "rs", "$", "usd", ",", " "]
 
 # A plain decimal: optional sign, digits with at most one point, optional exponent.
-PLAIN_DECIMAL_RE = r"^[+-]?(\d+(\.\d*)?|\.\d+)(e[+-]?\d+)?$"
+PLAIN_DECIMAL_RE = r"^[+-]?(\d+(\.\d*)?|\.\d+)(e[+-]?\d+)?\z"
 
 # Amounts at or above this value (after conversion) are rejected.
 PRICE_LIMIT = "1e15"

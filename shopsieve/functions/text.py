@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 # Unicode white space plus the ASCII separators U+001C..U+001F that str.strip() also removes.
 _WS = r"[\s\x{1c}-\x{1f}]"
-_STRIP_RE = rf"(?U)^{_WS}+|{_WS}+$"
+# The look-behind keeps inner white space from being tried at every place, so that long texts take linear time.
+_STRIP_RE = rf"(?U)^{_WS}++|(?<!{_WS}){_WS}++\z"
 
 # Text that counts as "no value" under the null-like rule, after strip and lower-case.
 NULL_LIKE_WORDS = ["", "none", "null", "nan"]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shopsieve.functions.datetimes import normalize_datetime
 from shopsieve.functions.jsontext import inspect_body, inspect_json
 from shopsieve.functions.prices import with_price
+from shopsieve.functions.text import strip_ws
 from shopsieve.operators.gate import judge_incoming, triage_failed, with_file_info
 from shopsieve.operators.records import typed_products
 from shopsieve.plans.landing import late_file_report
@@ -88,3 +89,23 @@ def test_product_with_a_very_long_number(spark):
     assert (first.id, first.title, first.status, first.created_at) == (7, "T", None, "2026-09-01")
     assert first.variants == [(8, "12.50"), (None, "3"), None]
     assert (second.id, second.variants) == (None, None)
+
+
+def test_long_texts_take_linear_time(spark):
+    words, spaces = "word " * 1_000_000, " " * 1_000_000
+    df = spark.createDataFrame([(1, words + "5 March 2024"), (2, words), (3, f"a{spaces}b"), (4, spaces + "2024-01-02\n"), (5, "x" * 1_000_000)], "k int, t string")
+    got = {r.k: (r.date, r.size) for r in df.select("k", normalize_datetime(F.col("t")).alias("date"), F.length(strip_ws(F.col("t"))).alias("size")).collect()}
+    assert got == {1: ("05/03/2024 00:00", 5_000_012), 2: (None, 4_999_999), 3: (None, 1_000_002), 4: ("02/01/2024 00:00", 10), 5: (None, 1_000_000)}
+
+
+@pytest.mark.parametrize("text", ["100\nrs", "12\t$", "1 0\n usd"])
+def test_prices_with_line_breaks_inside(spark, text):
+    df = with_price(spark.createDataFrame([(text,)], "raw string"), "raw", "p", outputs=("amount",))
+    assert df.first().p_amount is None
+
+
+@pytest.mark.parametrize("text,want", [
+    ("05/13/2024", "13/05/2024 00:00"), ("13/05/2024", "13/05/2024 00:00"), ("13/13/2024", None), ("12-1-24 5:07", "12/01/2024 05:07"),
+    ("a-1 b 5 March 2024 at 12:30 am", "05/03/2024 00:30"), ("2024-01-02t03:04:05.678+05:30", "02/01/2024 03:04")])
+def test_forms_of_dates(spark, text, want):
+    assert spark.createDataFrame([(text,)], "t string").select(normalize_datetime(F.col("t"))).first()[0] == want
