@@ -86,19 +86,23 @@ def array_files(files: DataFrame) -> DataFrame:
     return files.withColumn("info", inspect_json(F.col("body"))).filter(is_array(F.col("info"))).drop("info")
 
 
-def judge_body(entity: str | None, body: str | None, problems: dict[str, Problem]) -> tuple[str | None, int | None]:
-    """Reason code of a body (None if it passes) and the lowest failing element, if one fails."""
+def judge_body(entity: str | None, body: str | None, problems: dict[str, Problem]) -> tuple[str | None, int | None, int | None, int | None]:
+    """Reason code of a body (None if it passes), the lowest failing element, and the numbers of elements and of failing ones.
+
+    What does not apply is None.
+    """
     if body is None:
-        return "unreadable", None
+        return "unreadable", None, None, None
     find = problems.get(entity)
-    wellformed, kind, _, found = inspect_body(body, lambda value, start, end: find(value) if find else None)
+    wellformed, kind, size, found = inspect_body(body, lambda value, start, end: find(value) if find else None)
     if not wellformed:
-        return "malformed", None
+        return "malformed", None, None, None
     if kind != "array":
-        return "not_a_list", None
+        return "not_a_list", None, None, None
     if find is None:
-        return "unknown_entity", None
-    return next(((problem, i) for i, problem in enumerate(found) if problem), (None, None))
+        return "unknown_entity", None, size, None
+    bad = [(problem, i) for i, problem in enumerate(found) if problem]
+    return *(bad[0] if bad else (None, None)), size, len(bad)
 
 
 def element_verdicts(entity: Column, body: Column, problems: dict[str, Problem]) -> Column:
@@ -114,7 +118,7 @@ def element_verdicts(entity: Column, body: Column, problems: dict[str, Problem])
 def judge_files(files: DataFrame, problems: dict[str, Problem], zone: str = "incoming") -> DataFrame:
     """Verdict per file of one zone: entity, zone to route to, destination path, reason, bad index and message."""
     def judge(entities: pd.Series, bodies: pd.Series) -> pd.DataFrame:
-        rows = [judge_body(e, b, problems) for e, b in zip(entities, bodies, strict=True)]
+        rows = [judge_body(e, b, problems)[:2] for e, b in zip(entities, bodies, strict=True)]
         return pd.DataFrame(rows, columns=["reason_code", "bad_index"], dtype=object)
 
     df = with_names(files.filter(not_marker(F.col("path")) & (path_segment(F.col("path"), 3) == zone)))

@@ -235,12 +235,12 @@ def shop_entity_freshness(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _recovery_plan(spark: SparkSession, root: str, failed_now: DataFrame) -> DataFrame:
+def _recovery_plan(files: DataFrame, failed_now: DataFrame) -> DataFrame:
     """(path, entity, outcome) of every readable file that failed, in this run (``failed_now``: path) or earlier.
 
     Malformed bodies are copied to failed-again as they pass by.
     """
-    files = _readable(spark, root)
+    files = files.filter(G.not_marker(F.col("path")) & F.col("body").isNotNull())
     earlier = files.filter(path_segment(F.col("path"), 3) == "failed").select("path")
     df = G.with_file_info(files.join(earlier.union(failed_now.select("path")), "path", "left_semi"))
     usable = (
@@ -256,13 +256,15 @@ def _recovery_plan(spark: SparkSession, root: str, failed_now: DataFrame) -> Dat
     return df.select("path", "entity", "outcome", F.when(F.col("outcome") == "failed-again", again).alias("dest_path"), "body")
 
 
-def _recover(spark: SparkSession, root: str, failed_now: DataFrame, out: str, run: RunContext) -> DataFrame:
-    """Cleanse the usable failed files and set malformed ones aside; one row per failed file.
+def recover_files(files: DataFrame, failed_now: DataFrame, out: str, run: RunContext) -> DataFrame:
+    """Cleanse the usable failed files (path, body) and set malformed ones aside; one row per failed file.
+
+    These are the files of ``failed_now`` (path) and those in the failed zone.
 
     The plan is stored without bodies, and each entity's cleanse reads only the bodies of its own files.
     """
-    plan = _route(_recovery_plan(spark, root, failed_now), "recovery", out, run)
-    files = _files(spark, root)
+    spark = files.sparkSession
+    plan = _route(_recovery_plan(files, failed_now), "recovery", out, run)
     readers = {
         C.PRODUCTS: typed_products,
         C.LOCATIONS: lambda df: typed_records(df, LOCATION_FIELDS),
@@ -288,7 +290,7 @@ def recover_failed_files(spark: SparkSession, root: str, out_root: str | None =
     read are skipped.
     """
     judged = G.judge_incoming(_files(spark, root), _schemas(spark, root))
-    return _recover(spark, root, judged.filter("zone = 'failed'"), out_root or work_dir(spark, "runs"), run or RunContext())
+    return recover_files(_files(spark, root), judged.filter("zone = 'failed'"), out_root or work_dir(spark, "runs"), run or RunContext())
 
 
 def gate_and_cleanse(spark: SparkSession, root: str, out_root: str | None = None,
@@ -301,7 +303,7 @@ def gate_and_cleanse(spark: SparkSession, root: str, out_root: str | None = None
     """
     run, out = run or RunContext(), out_root or work_dir(spark, "runs")
     verdicts = gate_incoming_files(spark, root, out, run)
-    recovered = _recover(spark, root, verdicts.filter("zone = 'failed'"), out, run)
+    recovered = recover_files(_files(spark, root), verdicts.filter("zone = 'failed'"), out, run)
     stages = verdicts.select(F.lit("gate").alias("stage"), F.col("zone").alias("outcome")).union(
         recovered.select(F.lit("recovery"), "outcome"))
     return stages.groupBy("stage", "outcome").agg(F.count(F.lit(1)).alias("files"))

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
@@ -41,6 +41,22 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     return listed.select("path", "size_bytes", F.timestamp_micros("modified").alias("modified_at"))
 
 
+def read_files(files: DataFrame, root: str) -> DataFrame:
+    """Add the ``body`` of each file ``<root>/<path>``: its text, or NULL if it can't be read or is no text."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = open_store(root)
+        for batch in batches:
+            for k, path in enumerate(batch.column("path").to_pylist()):
+                try:
+                    with store.open_input_stream(f"{base}/{path}") as source:
+                        body = source.read().decode("utf-8")
+                except (OSError, UnicodeDecodeError):
+                    body = None
+                yield pa.RecordBatch.from_arrays([*batch.slice(k, 1).columns, pa.array([body], pa.string())], [*batch.schema.names, "body"])
+
+    return files.mapInArrow(read, StructType([*files.schema.fields, StructField("body", StringType())]))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists on the file system that its path names."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
