@@ -28,6 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANK_FILE = "byte_bpe_50k.tiktoken"
 _NONE = np.int64(1 << 30)
 _PLACE_BITS = 32
+FEW_ROWS = 12  # blocks of fewer words are merged one word at a time
 
 
 class ByteBpe:
@@ -46,6 +47,7 @@ class ByteBpe:
             (ranks[t[:k]] << 32 | ranks[t[k:]], rank)
             for t, rank in ranks.items() for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks)
         self._pairs, self._merged = np.array(pairs, np.int64).T.copy()
+        self._rank_of = dict(pairs)
 
     def _pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each joined pair, or a value above all ranks where the pair is no token."""
@@ -95,6 +97,42 @@ class ByteBpe:
             pair = root + 2 * node
             tree[root + node] = np.minimum(tree[pair], tree[pair + 1])
 
+    def _merge_word(self, ids: np.ndarray) -> np.ndarray:
+        """`_merge_rows` for a single row. Plain lists are faster here, and a change stops where it alters no minimum."""
+        width, none = len(ids), int(_NONE) << _PLACE_BITS
+        leaves = self._pair_ranks(ids, np.append(ids[1:], -1)) << _PLACE_BITS | np.arange(width)
+        levels = [leaves]
+        while len(levels[-1]) > 1:
+            levels.append(levels[-1].reshape(-1, 2).min(axis=1))
+        tree = [none, *np.concatenate(levels[::-1]).tolist()]
+        found, nxt, prv, rank_of = ids.tolist(), list(range(1, width + 1)), list(range(-1, width - 1)), self._rank_of
+
+        def renew(place: int, following: int) -> None:
+            rank = rank_of.get(found[place] << 32 | found[following]) if following < width and found[following] >= 0 else None
+            value = none if rank is None else rank << _PLACE_BITS | place
+            node = place + width
+            tree[node] = value
+            while node > 1:
+                beside = tree[node ^ 1]
+                node >>= 1
+                value = min(value, beside)
+                if tree[node] == value:
+                    break
+                tree[node] = value
+
+        while (best := tree[1]) < none:
+            at = best & ((1 << _PLACE_BITS) - 1)
+            gone = nxt[at]
+            after = nxt[at] = nxt[gone]
+            found[at], found[gone] = best >> _PLACE_BITS, -1
+            if after < width:
+                prv[after] = at
+            renew(gone, width)
+            renew(at, after)
+            if prv[at] >= 0:
+                renew(prv[at], at)
+        return np.array(found)
+
     def encode_words(self, words: list[bytes], cells: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in one array, and the n + 1 offsets of the words in it. `cells` bounds a block of rows."""
         sizes = np.fromiter(map(len, words), np.int64, len(words))
@@ -107,7 +145,7 @@ class ByteBpe:
                 ids = np.full((len(some), width), -1, np.int64)
                 filled = np.arange(width) < sizes[some][:, None]
                 ids[filled] = self._byte_ids[np.frombuffer(b"".join([words[i] for i in some]), np.uint8)]
-                ids = self._merge_rows(ids)
+                ids = self._merge_rows(ids) if len(some) >= FEW_ROWS else np.stack([self._merge_word(row) for row in ids])
                 counts[some] = (ids >= 0).sum(axis=1)
                 parts.append((some, ids[ids >= 0]))
         offsets = np.concatenate([[0], np.cumsum(counts)])

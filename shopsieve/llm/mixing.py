@@ -81,5 +81,6 @@ def draw_mix(docs: DataFrame, weights: DataFrame, seed: int = 5) -> DataFrame:
     Rows that share a doc_id are drawn alike. Texts without words and rows without doc_id are not drawn.
     """
     times = mix_sources(docs, weights, seed).where("taken > 0").groupBy("doc_id").agg(F.max(F.expr("taken div size")).alias("times"))
-    drawn = docs.join(times.select(F.col("doc_id").alias("drawn_id"), F.col("times").alias("drawn_times")), F.col("doc_id") == F.col("drawn_id"))
-    return drawn.withColumn("drawn_times", F.explode(F.sequence(F.lit(1), F.col("drawn_times").cast("int")))).select(*(docs[c] for c in docs.columns))
+    rows = docs.select(F.col("doc_id").alias("drawn"), F.struct(*(docs[c] for c in docs.columns)).alias("row"))
+    drawn = rows.join(times.withColumnRenamed("doc_id", "drawn"), "drawn")
+    return drawn.select("row", F.explode(F.sequence(F.lit(1), F.col("times").cast("int")))).select("row.*")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, functions as F
 from shopsieve.llm.textscan import Texts, Words, mix, slices
 
 BITS = 128
-ROWS_PER_RANGE = 5_000
+ROWS_PER_RANGE, MOST_RANGES = 5_000, 100_000
 _SIGNS = (np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) * 2.0 - 1)
 
 
@@ -88,13 +88,14 @@ def _with_following(docs: DataFrame) -> DataFrame:
     """Rows dealt into ranges of doc_id (range, ahead, doc_id, text).
 
     Every range also holds the first row of the next one, marked as ahead; behind the last range comes the first.
-    Range borders are values of doc_id that occur, so a range's first row is known without another pass.
+    Range borders are values of doc_id that occur, picked by their hash, so a range's first row is known without another
+    pass. Ranges hold about ROWS_PER_RANGE rows, more if there would be over MOST_RANGES of them.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     n, low = docs.agg(F.count("*"), F.min("doc_id")).first()
-    parts = -(-n // ROWS_PER_RANGE)
-    inner = docs.approxQuantile("doc_id", [k / parts for k in range(1, parts)], 0.1 / parts) if parts > 1 else []
-    borders = np.unique(np.array([low or 0, *inner], np.int64))
+    one_in = max(ROWS_PER_RANGE, n // MOST_RANGES)
+    inner = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0).select("doc_id").distinct().collect()
+    borders = np.unique(np.array([low or 0, *(r.doc_id for r in inner)], np.int64))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
