@@ -209,7 +209,7 @@ def _table(rows: list[tuple], names: list[str]) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=names, dtype=object)
 
 
-def _column(kind: str, read: Callable[[Any], Any], texts: Column | str) -> Column:
+def text_column(kind: str, read: Callable[[Any], Any], texts: Column | str) -> Column:
     """`read` of each text, in Arrow batches."""
     def apply(rows: pd.Series) -> pd.Series:
         return pd.Series([read(t) for t in rows], dtype=object)
@@ -232,12 +232,12 @@ def inspect_json(body: Column | str) -> Column:
 
 def element_texts(body: Column | str) -> Column:
     """The texts of a body's elements, NULL unless it is a well-formed array."""
-    return _column("array<string>", lambda b: inspect_body(b, lambda value, start, end: b[start:end])[3], body)
+    return text_column("array<string>", lambda b: inspect_body(b, lambda value, start, end: b[start:end])[3], body)
 
 
 def element_column(kind: str, read: Callable[[Any], Any], body: Column | str) -> Column:
     """`read` of each of a body's elements as an array of `kind`, NULL unless the body is a well-formed array."""
-    return _column(f"array<{kind}>", lambda b: inspect_body(b, lambda value, start, end: read(value))[3], body)
+    return text_column(f"array<{kind}>", lambda b: inspect_body(b, lambda value, start, end: read(value))[3], body)
 
 
 def open_envelopes(body: Column | str) -> Column:
@@ -263,7 +263,7 @@ def record_keys(texts: Column | str) -> Column:
         record = read_value(text)[0]
         return [plain_text(key) for key in record] if isinstance(record, dict) else None
 
-    return _column("array<string>", read, texts)
+    return text_column("array<string>", read, texts)
 
 
 def next_link(link: Column) -> Column:

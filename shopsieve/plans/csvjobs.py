@@ -9,6 +9,7 @@ from shopsieve.config import RunContext, work_dir
 from shopsieve.operators import audit
 from shopsieve.operators.rules import column_uniqueness as uniqueness
 from shopsieve.operators.rules import value_counts_by_column
+from shopsieve.sources.csvfolder import read_csv_folder
 from shopsieve.sources.csvtext import apply_null_tokens, null_token_counts, read_csv_lines, write_csv_text
 from shopsieve.sources.tables import read_table
 
@@ -46,6 +47,14 @@ def audit_force(spark: SparkSession, root: str, run: RunContext | None = None, u
     return _exported(audit.audit_force(rows, run, user).select(*AUDIT_ORDER), "audit_force", run, out_dir)
 
 
+def stamp_csv_folder(spark: SparkSession, folder: str, run: RunContext | None = None, user: str = "system",
+                     out_dir: str | None = None) -> DataFrame:
+    """The records of all CSV files of a folder with complete audit columns, also written back as CSV."""
+    run = run or RunContext()
+    rows = audit.audit_backfill(apply_null_tokens(read_csv_folder(spark, folder)), run, user)
+    return _exported(rows, "stamped_folder", run, out_dir)
+
+
 def column_uniqueness(spark: SparkSession, root: str) -> DataFrame:
     return uniqueness(apply_null_tokens(read_table(spark, root, "id_rows")), ID_COLUMNS)
 
