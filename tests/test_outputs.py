@@ -4,9 +4,11 @@ import json
 from datetime import datetime
 from pathlib import Path
 
+import pytest
+
 from shopsieve.config import RunContext
 from shopsieve.operators.merge import newest_version, publish_version, read_current, upsert
-from shopsieve.plans import cleanse as C, extract, landing
+from shopsieve.plans import cleanse as C, extract, landing, outputs
 from shopsieve.plans.outputs import count_written, run_path, write_cleanse
 from shopsieve.sources.tables import SCHEMAS
 
@@ -36,6 +38,24 @@ def test_a_run_writes_its_own_outputs_only(spark, scratch):
     assert row.created_by == "batch_user" and "reason" not in row.asDict()
 
 
+def test_outputs_of_a_stopped_run_stay_hidden(spark, scratch, monkeypatch):
+    rows, run = _locations(spark, [("a.json", 1, "A"), ("a.json", None, "A")]), RunContext(run_id="r")
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(outputs, "publish", stop)
+    with pytest.raises(RuntimeError):
+        write_cleanse(C.cleanse_locations(rows), C.LOCATIONS, rows, run, scratch)
+    assert count_written(spark, run_path(scratch, "processed", "locations", run)) == 1
+    assert outputs.read_published(spark, scratch, "processed", "locations") is None
+    monkeypatch.undo()
+    for _ in range(2):
+        write_cleanse(C.cleanse_locations(rows), C.LOCATIONS, rows, run, scratch)
+    assert [outputs.read_published(spark, scratch, zone, "locations").count() for zone in ("processed", "invalid", "logs")] == [1, 1, 1]
+    assert outputs.read_published(spark, scratch, "processed", "locations").first().run_id == "r"
+
+
 def test_files_failed_now_or_earlier_are_cleansed(spark, scratch):
     place = {"id": 1, "name": "A", "country": "X", "country_code": "XY"}
     bodies = {
@@ -103,10 +123,10 @@ def test_page_chains_and_their_snapshots(spark, scratch):
     assert [x["id"] for x in json.loads(Path(f"{scratch}/zone/{files['good'].path}").read_text())] == [3, 1, 2]
 
 
-def test_a_record_no_variant_can_hold_keeps_its_page(spark, scratch):
+def test_a_record_with_a_very_long_number_keeps_its_page(spark, scratch):
     body = '{"products": [{"id": 1}, {"id": 2, "n": %s}, {"id": 2}], "more": {"a": [1]}}' % ("9" * 1100)
     page = (*_page(1, "products", "p?limit=250")[:-1], body)
     spark.createDataFrame([page], SCHEMAS["api_pages"]).write.parquet(f"{scratch}/api_pages.parquet")
-    assert [r.record[:8] for r in extract.extract_shop_entities(spark, scratch).orderBy("record_index").collect()] == ['{"id":1}', '{"id": 2', '{"id":2}']
+    assert [r.record[:8] for r in extract.extract_shop_entities(spark, scratch).orderBy("record_index").collect()] == ['{"id": 1', '{"id": 2', '{"id": 2']
     assert [(r.id, r.copies) for r in extract.extracted_duplicate_ids(spark, scratch).collect()] == [(2, 2)]
     assert [(r.envelope_key, r.record_count) for r in extract.unwrap_page_envelope(spark, scratch).collect()] == [("products", 3)]
