@@ -51,11 +51,15 @@ def exploded_records(files: DataFrame, keep_empty: bool = False) -> DataFrame:
     return files.select(F.col("path").alias("source_path"), explode(element_texts("body")).alias("record_pos", "text"))
 
 
-def typed_records(files: DataFrame, fields: Fields, keep_empty: bool = False) -> DataFrame:
-    """One typed record per array element, ``record_pos`` its index; unknown keys are ignored."""
-    rows = exploded_records(files, keep_empty)
+def with_fields(rows: DataFrame, fields: Fields) -> DataFrame:
+    """source_path, record_pos and the typed fields of each record's text; unknown keys are ignored."""
     return rows.select("source_path", "record_pos", read_records(F.col("text"), fields).alias("r")).select("source_path", "record_pos", "r.*")
 
 
+def typed_records(files: DataFrame, fields: Fields, keep_empty: bool = False) -> DataFrame:
+    """One typed record per array element, ``record_pos`` its index."""
+    return with_fields(exploded_records(files, keep_empty), fields)
+
+
 def typed_products(files: DataFrame) -> DataFrame:
     return typed_records(files, PRODUCT_FIELDS)

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from shopsieve.config import RunContext
 from shopsieve.functions.jsontext import inspect_body
 from shopsieve.operators.gate import Problem, judge_body, schema_problems, with_names
+from shopsieve.operators.records import PRODUCT_FIELDS, with_fields
 from shopsieve.sources.files import list_files, new_file, open_store, path_exists
+from shopsieve.sources.jsonfolder import RANGE_BYTES, read_json_arrays
 
 SORTED_SCHEMA = (
     "source_path string, path string, size_bytes bigint, sha256 string, reason_code string, records bigint, bad_records bigint, "
@@ -76,3 +78,10 @@ def sort_folder(spark: SparkSession, folder: str, schemas: dict[str, dict], ledg
     written = f"{ledger.rstrip('/')}/run_id={(run or RunContext()).run_id}"
     files.select("path", "zone", "entity", "size_bytes", "modified_at").mapInArrow(sort, SORTED_SCHEMA).write.mode("append").parquet(written)
     return spark.read.schema(SORTED_SCHEMA).parquet(written).drop("listed_bytes", "modified_at")
+
+
+def parse_product_folder(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Typed records of the product files in a real folder's failed zone. A large file is read by many tasks."""
+    name = F.col("file_name")
+    files = with_names(list_files(spark, folder)).filter((F.col("zone") == "failed") & name.startswith("products") & name.endswith(".json"))
+    return with_fields(read_json_arrays(spark, folder, files, range_bytes), PRODUCT_FIELDS)

@@ -14,6 +14,7 @@ from shopsieve.plans.ingest import endpoint_name, ingest_runs
 from shopsieve.plans.landing_folder import sort_folder
 from shopsieve.sources.csvfolder import read_csv_folder
 from shopsieve.sources.files import list_files
+from shopsieve.sources.jsonfolder import read_json_arrays
 from shopsieve.sources.pagedapi import Page, RecordedFetch, follow_pages, read_pages, recorded_name
 
 SCHEMAS = {"locations": {"type": "object", "required": ["id"], "properties": {"id": {"type": "integer"}}}}
@@ -87,6 +88,19 @@ def test_a_landing_folder_is_sorted_once(spark, scratch):
     assert {r.path for r in again} == {r.path for r in got.values()} and all(r.path == r.source_path for r in again)
 
 
+@pytest.mark.parametrize("range_bytes", [9, 1 << 20])
+def test_json_arrays_that_cross_ranges(spark, scratch, range_bytes):
+    bodies = {
+        "a": [{"k": 'x"],[{\\', "n": [1, [2]]}, "é\\\\", 1.5, [], {}], "b": [], "c": [[1], [2, {"a": ","}]], "d": [7],
+        "one": '[1] 2', "two": "[1][2]", "three": "[1, 2", "four": "[1,, 2]", "five": '{"a": [1]}', "six": "[1}", "seven": "", "eight": '["a]'}
+    want = []
+    for name, body in bodies.items():
+        Path(scratch, f"{name}.json").write_text(body if isinstance(body, str) else f" {json.dumps(body, indent=1, ensure_ascii=False)}\n")
+        want += [(f"{name}.json", i, e) for i, e in enumerate(body)] if isinstance(body, list) else []
+    got = [(r.source_path, r.record_pos, json.loads(r.text)) for r in read_json_arrays(spark, scratch, range_bytes=range_bytes).collect()]
+    assert sorted(got, key=lambda r: r[:2]) == want
+
+
 @pytest.mark.parametrize("range_bytes", [1, 7, 64, 1 << 20])
 def test_csv_records_that_cross_ranges(spark, scratch, range_bytes):
     rng = random.Random(1)
