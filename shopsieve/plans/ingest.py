@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsieve.config import RunContext, work_dir
@@ -14,7 +14,7 @@ from shopsieve.sources.files import read_files
 from shopsieve.sources.pagedapi import Fetch, read_pages
 
 
-def endpoint_name() -> F.Column:
+def endpoint_name() -> Column:
     """Name of the endpoint of a run's entity."""
     return F.concat_ws("|", "shop_domain", F.date_format("run_started_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), "entity")
 
