@@ -101,8 +101,8 @@ def _read_range(source: pa.NativeFile, start: int, end: int, inside: bool, depth
             found.texts.append(None)
             break
         source.seek(place)
-        mark, text = source.read(1), source.read(following[0] - place - 1)
-        if text.strip(_SPACES) or mark == b"," or following[1] == 1:
+        mark, text = source.read(1), source.read(following[0] - place - 1).strip(_SPACES)
+        if text or mark == b"," or following[1] == 1:
             found.texts.append(text.decode("utf-8", "replace"))
     return found
 

@@ -11,7 +11,7 @@ from pathlib import Path
 import pytest
 
 from shopsieve.plans.ingest import endpoint_name, ingest_runs
-from shopsieve.plans.landing_folder import sort_folder
+from shopsieve.plans.landing_folder import parse_product_folder, sort_folder
 from shopsieve.sources.csvfolder import read_csv_folder
 from shopsieve.sources.files import list_files
 from shopsieve.sources.jsonfolder import read_json_arrays
@@ -101,6 +101,14 @@ def test_json_arrays_that_cross_ranges(spark, scratch, range_bytes):
     assert sorted(got, key=lambda r: r[:2]) == want
 
 
+def test_products_of_an_indented_file_are_read(spark, scratch):
+    Path(scratch, "shops/s/failed").mkdir(parents=True)
+    products = [{"id": i, "title": f"Lamp {i}", "variants": [{"id": 1, "price": "5"}]} for i in range(3)]
+    Path(scratch, "shops/s/failed/products_1.json").write_text(json.dumps(products, indent=2))
+    got = parse_product_folder(spark, scratch, range_bytes=50).collect()
+    assert sorted((r.record_pos, r.id, r.title) for r in got) == [(i, i, f"Lamp {i}") for i in range(3)]
+
+
 @pytest.mark.parametrize("range_bytes", [1, 7, 64, 1 << 20])
 def test_csv_records_that_cross_ranges(spark, scratch, range_bytes):
     rng = random.Random(1)
