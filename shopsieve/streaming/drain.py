@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from shopsieve.config import RunContext
 from shopsieve.operators import gate as G
 from shopsieve.plans import cleanse as C
+from shopsieve.plans.outputs import file_log, run_totals
 from shopsieve.sources.files import write_bodies
 from shopsieve.sources.tables import SCHEMAS
 
-BatchOutputs = Callable[[DataFrame, int], dict[str, DataFrame]]
+# The outputs of a batch by name. A function makes its output from the stored rows of the first one.
+BatchOutputs = Callable[[DataFrame, int], dict[str, DataFrame | Callable[[DataFrame], DataFrame]]]
 
 
 def run_drain(
@@ -26,19 +28,18 @@ def run_drain(
 ) -> None:
     """Process every file waiting in ``source`` once (``availableNow``), then stop.
 
-    ``outputs(batch, batch_id)`` returns named DataFrames; each is written to
-    ``<out_dir>/<name>/batch_id=<id>`` with overwrite, so replays are idempotent.
-    The first output is persisted while the others are written, since they are
-    usually projections or aggregates of it.
+    Each of ``outputs(batch, batch_id)`` is written to ``<out_dir>/<name>/batch_id=<id>``
+    with overwrite, so replays are idempotent. The others are usually projections or
+    aggregates of the first, which is computed once and then read from where it was stored.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        named = list(outputs(batch, batch_id).items())
-        head = named[0][1].persist()
-        try:
-            for name, df in named:
-                df.write.mode("overwrite").format(fmt).save(f"{out_dir}/{name}/batch_id={batch_id}")
-        finally:
-            head.unpersist()
+        first = None
+        for name, output in outputs(batch, batch_id).items():
+            df = output(first) if callable(output) else output
+            path = f"{out_dir}/{name}/batch_id={batch_id}"
+            df.write.mode("overwrite").format(fmt).save(path)
+            if first is None:
+                first = spark.read.schema(df.schema).format(fmt).load(path)
 
     query = (
         source.writeStream.foreachBatch(write_batch)
@@ -55,40 +56,38 @@ def read_output(spark: SparkSession, out_dir: str, name: str, fmt: str = "parque
 
 
 def file_stream(spark: SparkSession, folder: str, schema: str, fmt: str = "json",
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of rows from files arriving in ``folder``, read with an explicit schema."""
+                max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """A stream of rows from files arriving in ``folder``, read with an explicit schema.
+
+    A batch takes so many files or bytes at most. Every batch has a fixed cost, so many small files are best limited by bytes.
+    """
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.load(folder)
 
 
 def flat_outputs(run: RunContext) -> BatchOutputs:
-    def outputs(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        labelled = C.label_flat(batch)
+    def outputs(batch: DataFrame, batch_id: int) -> dict[str, DataFrame | Callable[[DataFrame], DataFrame]]:
         return {
-            "labelled": labelled,
-            "processed": C.valid_rows(labelled, C.FLAT, run),
-            "invalid": C.rejected_rows(labelled, C.FLAT),
-            "logs": labelled.agg(
-                F.count(F.lit(1)).alias("records_total"), F.count_if(F.col("reason").isNull()).alias("records_valid")
-            ).withColumns({
-                "records_invalid": F.col("records_total") - F.col("records_valid"),
-                "timestamp": F.lit(run.run_ts.isoformat()), "job_name": F.lit(run.job_name),
-            }),
+            "labelled": C.label_flat(batch),
+            "processed": lambda labelled: C.valid_rows(labelled, C.FLAT, run),
+            "invalid": lambda labelled: C.rejected_rows(labelled, C.FLAT),
+            "logs": lambda labelled: run_totals(labelled).withColumns(
+                {"timestamp": F.lit(run.run_ts.isoformat()), "job_name": F.lit(run.job_name)}),
         }
     return outputs
 
 
 def product_outputs(run: RunContext) -> BatchOutputs:
-    def outputs(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        labelled = C.cleanse_products(batch)
-        with_empty = C.cleanse_products(batch, keep_empty=True)
+    def outputs(batch: DataFrame, batch_id: int) -> dict[str, DataFrame | Callable[[DataFrame], DataFrame]]:
         return {
-            "labelled": labelled,
-            "processed": C.valid_rows(labelled, C.PRODUCTS, run),
-            "invalid": C.rejected_rows(labelled, C.PRODUCTS),
-            "logs": C.per_file_log(with_empty, C.PRODUCTS, present=F.col("variant_pos").isNotNull()),
+            "labelled": C.cleanse_products(batch),
+            "processed": lambda labelled: C.valid_rows(labelled, C.PRODUCTS, run),
+            "invalid": lambda labelled: C.rejected_rows(labelled, C.PRODUCTS),
+            "logs": lambda labelled: file_log(labelled, C.PRODUCTS, batch),
         }
     return outputs
 
