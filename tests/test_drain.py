@@ -6,6 +6,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from shopsieve.config import RunContext
+from shopsieve.sources.files import write_lines
 from shopsieve.streaming import drain
 
 
@@ -42,3 +43,13 @@ def test_product_files_without_variants_are_logged(spark, scratch):
     log = drain.read_output(spark, f"{scratch}/out", "logs").collect()
     assert {r.source_path: (r.records_total, r.records_valid, r.invalid_reasons_breakdown) for r in log} == {
         "a": (2, 1, {"Invalid price": 1}), "b": (0, 0, {})}
+
+
+def test_a_feed_of_many_files_lies_in_one_folder(spark, scratch):
+    rows = spark.createDataFrame([(f"f{i % 40:02}.json", i, json.dumps({"n": i})) for i in range(200)], "path string, n int, record string")
+    rows = rows.repartition("path").sortWithinPartitions("path", "n").select("path", "record")
+    assert write_lines(rows, f"{scratch}/feed").count() == 40
+    files = sorted(Path(scratch, "feed").iterdir())
+    assert len(files) == 40 and [json.loads(x)["n"] for x in files[3].read_text().splitlines()] == [3, 43, 83, 123, 163]
+    drain.run_drain(spark, drain.file_stream(spark, f"{scratch}/feed", "n int"), f"{scratch}/out", f"{scratch}/progress", lambda batch, i: {"all": batch})
+    assert sorted(r.n for r in drain.read_output(spark, f"{scratch}/out", "all").collect()) == list(range(200))
