@@ -1,4 +1,4 @@
-"""A paged REST API as a Spark data source: every endpoint is a partition, whose pages an executor follows one by one.
+"""A paged REST API as a Spark data source: executors follow the pages of each endpoint one by one.
 
 Each response names the next page in its Link header. A page that fails ends its own endpoint only and stays visible as a
 row. How a page is fetched is up to the caller: over HTTP, or from responses recorded in files.
@@ -102,26 +102,31 @@ def follow_pages(endpoint: str, start: str, fetch: Fetch) -> Iterator[tuple]:
 
 
 @dataclass
-class Endpoint(InputPartition):
-    """One endpoint and the address of its first page."""
+class Endpoints(InputPartition):
+    """Endpoints that one task follows in turn: the name and the address of the first page of each."""
 
-    name: str
-    start: str
+    starts: list[tuple[str, str]]
+
+
+# Partitions for each core. Endpoints differ in length, so a core that is done early takes another partition.
+SHARES = 4
 
 
 def read_pages(spark: SparkSession, endpoints: dict[str, str], fetch: Fetch) -> DataFrame:
-    """All pages of the given endpoints (name to first address), in one partition for each endpoint.
+    """All pages of the given endpoints (name to first address). The endpoints are dealt to a few partitions for each core.
 
     Columns: endpoint, page_number (from 1), url, status, body, and error where no response came.
     """
-    partitions = [Endpoint(name, start) for name, start in sorted(endpoints.items())]
+    count, starts = SHARES * spark.sparkContext.defaultParallelism, sorted(endpoints.items())
+    partitions = [Endpoints(starts[k::count]) for k in range(min(count, len(starts)))]
 
     class Reader(DataSourceReader):
         def partitions(self) -> list[InputPartition]:
             return partitions
 
         def read(self, partition: InputPartition) -> Iterator[tuple]:
-            return follow_pages(partition.name, partition.start, fetch)
+            for name, start in partition.starts:
+                yield from follow_pages(name, start, fetch)
 
     class PagedApi(DataSource):
         @classmethod

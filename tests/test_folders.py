@@ -127,3 +127,10 @@ def test_csv_records_that_cross_ranges(spark, scratch, range_bytes):
     got = read_csv_folder(spark, f"{scratch}/csv", range_bytes)
     assert got.columns == ["x", "odd `name`", "y"]
     assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, want))
+
+
+def test_many_endpoints_share_few_tasks(spark, scratch):
+    names = {f"e{i}": f"p{i}" for i in range(10 * spark.sparkContext.defaultParallelism)}
+    pages = read_pages(spark, names, RecordedFetch(scratch))
+    assert pages.rdd.getNumPartitions() == 4 * spark.sparkContext.defaultParallelism
+    assert {(r.endpoint, r.url, r.page_number) for r in pages.collect()} == {(name, url, 1) for name, url in names.items()}
