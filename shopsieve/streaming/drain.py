@@ -17,6 +17,10 @@ from shopsieve.sources.tables import SCHEMAS
 # The outputs of a batch by name. A function makes its output from the stored rows of the first one.
 BatchOutputs = Callable[[DataFrame, int], dict[str, DataFrame | Callable[[DataFrame], DataFrame]]]
 
+# The JVM never compiles longer methods. Cleaning rules fused into one method exceed that and would be interpreted for
+# every row; with this limit Spark generates them as several short methods instead.
+JIT_METHOD_BYTES = 8000
+
 
 def run_drain(
     spark: SparkSession,
@@ -33,6 +37,8 @@ def run_drain(
     aggregates of the first, which is computed once and then read from where it was stored.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # The stream has a session of its own, so this holds for its batches only.
+        batch.sparkSession.conf.set("spark.sql.codegen.hugeMethodLimit", JIT_METHOD_BYTES)
         first = None
         for name, output in outputs(batch, batch_id).items():
             df = output(first) if callable(output) else output

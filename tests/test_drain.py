@@ -53,3 +53,17 @@ def test_a_feed_of_many_files_lies_in_one_folder(spark, scratch):
     assert len(files) == 40 and [json.loads(x)["n"] for x in files[3].read_text().splitlines()] == [3, 43, 83, 123, 163]
     drain.run_drain(spark, drain.file_stream(spark, f"{scratch}/feed", "n int"), f"{scratch}/out", f"{scratch}/progress", lambda batch, i: {"all": batch})
     assert sorted(r.n for r in drain.read_output(spark, f"{scratch}/out", "all").collect()) == list(range(200))
+
+
+def test_batches_keep_generated_methods_short(spark, scratch):
+    Path(scratch, "feed").mkdir()
+    Path(scratch, "feed/a.json").write_text(json.dumps({"n": 1}))
+    name, seen = "spark.sql.codegen.hugeMethodLimit", []
+    before = spark.conf.get(name)
+
+    def outputs(batch, batch_id):
+        seen.append(int(batch.sparkSession.conf.get(name)))
+        return {"all": batch}
+
+    drain.run_drain(spark, drain.file_stream(spark, f"{scratch}/feed", "n int"), f"{scratch}/out", f"{scratch}/progress", outputs)
+    assert seen == [drain.JIT_METHOD_BYTES] and spark.conf.get(name) == before
